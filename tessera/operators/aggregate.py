@@ -50,3 +50,21 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str,
         key,
         F.coalesce(F.col(left_out), empty.cast(lv.schema[left_out].dataType)).alias(left_out),
         F.coalesce(F.col(right_out), empty.cast(rv.schema[right_out].dataType)).alias(right_out))
+
+
+def number_copies(df: DataFrame, cols: list[str], out: str = "copy", chunk: int = 1 << 16) -> DataFrame:
+    """Rows of ``df`` projected to ``cols``, each copy of a repeated row numbered 1, 2, ...
+
+    Equal rows are interchangeable, so numbering them gives every copy a
+    stable identity that does not depend on partitioning.  Rows are counted
+    per distinct value first; the copies are generated back in chunks of at
+    most ``chunk`` that are spread over tasks, so a value repeated a very
+    large number of times is not expanded by a single task.
+    """
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    chunks = counts.select(*cols, "_copies", F.explode(
+        F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / chunk).cast("bigint"))).alias("_chunk"))
+    spread = chunks.repartition(*[F.col(c) for c in cols], F.col("_chunk"))
+    first = F.col("_chunk") * chunk + 1
+    last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk)
+    return spread.select(*cols, F.explode(F.sequence(first, last)).alias(out))
