@@ -46,3 +46,28 @@ def link_page_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85,
                    tol: float = 1e-10) -> DataFrame:
     vertices, edges = link_graph_parts(spark, tables_dir)
     return page_rank(vertices, edges.select("src", "dst"), damping=damping, tol=tol)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+from tessera.plans.duckdb_text import MEMBER_RECORDS  # noqa: E402
+
+_VERTICES = f"""{MEMBER_RECORDS},
+ids AS (SELECT id FROM member_records UNION SELECT src FROM friend_links UNION SELECT dst FROM friend_links),
+chosen AS (SELECT id, max({{'name': name, 'gender': gender, 'age': age}}) AS r FROM member_records GROUP BY id),
+vertices AS (
+  SELECT ids.id, chosen.id IS NOT NULL AS has_record, chosen.r.name AS name, chosen.r.gender AS gender,
+         chosen.r.age AS age
+  FROM ids LEFT JOIN chosen ON ids.id = chosen.id)"""
+
+LINK_GRAPH_SQL = f"WITH {_VERTICES} SELECT id, has_record, name, gender, age FROM vertices"
+
+LINK_TRIPLETS_SQL = f"""WITH {_VERTICES}
+SELECT l.src, l.dst, l.kind, timezone('UTC', l.created) AS created, s.name AS src_name, d.name AS dst_name
+FROM friend_links l LEFT JOIN vertices s ON l.src = s.id LEFT JOIN vertices d ON l.dst = d.id"""
+
+LINK_DEGREES_SQL = f"""WITH {_VERTICES},
+i AS (SELECT dst AS id, count(*) AS n FROM friend_links GROUP BY dst),
+o AS (SELECT src AS id, count(*) AS n FROM friend_links GROUP BY src)
+SELECT v.id, coalesce(i.n, 0) AS in_degree, coalesce(o.n, 0) AS out_degree
+FROM vertices v LEFT JOIN i ON v.id = i.id LEFT JOIN o ON v.id = o.id"""

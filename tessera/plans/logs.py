@@ -31,3 +31,14 @@ def error_log_line_count(spark: SparkSession, tables_dir: str, text: str = "ERRO
     return logs.agg(F.count(F.when(hit, 1)).alias("lines"),
                     F.countDistinct(F.when(hit, F.col("file"))).alias("files"),
                     F.count(F.lit(1)).alias("all_lines"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+from tessera.plans.duckdb_text import LOG_WORDS  # noqa: E402
+
+LOG_WORD_COUNT_SQL = f"""WITH {LOG_WORDS} SELECT word, count(*) AS count FROM log_words GROUP BY word"""
+
+ERROR_LOG_LINE_COUNT_SQL = """SELECT count(*) FILTER (WHERE contains(line, 'ERROR')) AS lines,
+       count(DISTINCT file) FILTER (WHERE contains(line, 'ERROR')) AS files, count(*) AS all_lines
+FROM log_lines"""

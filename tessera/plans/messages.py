@@ -41,3 +41,22 @@ def fixed_vocab_counts(spark: SparkSession, tables_dir: str,
         "topic", "partition", "offset", whitespace_tokens(F.col("value")).alias("tokens"))
     counted = count_fixed_vocab(msgs, "tokens", vocabulary or FIXED_VOCABULARY, "counts")
     return counted.select("topic", "partition", "offset", "counts")
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+from tessera.plans.duckdb_text import jvm_split as sql_split, utc, window_start  # noqa: E402
+
+HOURLY_ERROR_COUNTS_SQL = f"""SELECT topic, {window_start(utc('timestamp'), 3600)} AS hour_start, count(*) AS messages,
+       count(*) FILTER (WHERE list_contains({sql_split('value', ' ')}, 'error')) AS error_messages
+FROM messages WHERE topic IN ('app-log', 'web-log') GROUP BY ALL"""
+
+from tessera.plans.duckdb_text import whitespace_tokens as sql_tokens  # noqa: E402
+
+FIXED_VOCAB_COUNTS_SQL = f"""WITH t AS (
+  SELECT topic, partition, "offset", {sql_tokens('value')} AS tokens FROM messages
+  WHERE topic IN ('app-log', 'web-log'))
+SELECT topic, partition, "offset",
+       [len(list_filter(tokens, lambda x: x = 'error')), len(list_filter(tokens, lambda x: x = 'qui')),
+        len(list_filter(tokens, lambda x: x = 'ze'))]::BIGINT[] AS counts
+FROM t"""

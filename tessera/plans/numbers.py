@@ -80,3 +80,23 @@ def publish_number_messages(spark: SparkSession, tables_dir: str, topic: str = "
     messages = number_messages(spark, tables_dir, topic)
     return publish_messages(messages, broker_options=broker_options,
                             folder=None if broker_options else work_dir(spark, "published-messages"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+from tessera.plans.duckdb_text import COUNTED_NUMBERS  # noqa: E402
+
+NUMBER_MAX_MIN_SQL = f"""WITH {COUNTED_NUMBERS}
+SELECT max(value) AS max_value, min(value) AS min_value FROM counted_numbers HAVING count(*) > 0"""
+
+NUMBER_FILE_SORT_SQL = f"""WITH {COUNTED_NUMBERS}
+SELECT row_number() OVER (ORDER BY value) AS rank, value FROM counted_numbers"""
+
+RANGE_SQUARE_SUMS_SQL = f"""WITH {COUNTED_NUMBERS}
+SELECT value, (CASE WHEN value >= 1
+                    THEN (value::HUGEINT * (value + 1) * (2 * value::HUGEINT + 1)) // 6 ELSE 0 END)::DECIMAL(38, 0)
+       AS square_sum
+FROM (SELECT DISTINCT value FROM counted_numbers)"""
+
+PUBLISH_NUMBER_MESSAGES_SQL = f"""WITH {COUNTED_NUMBERS}
+SELECT 'numbers' AS topic, NULL::VARCHAR AS key, value::VARCHAR AS value FROM counted_numbers"""

@@ -176,3 +176,71 @@ def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = pay.join(rate, "user_id", "full_outer")
     return joined.select("user_id", F.coalesce("payments", F.lit(0)).alias("payments"), "total_payment",
                          F.coalesce("ratings", F.lit(0)).alias("ratings"), "mean_rating")
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+from tessera.plans import duckdb_text as sqlx  # noqa: E402
+from tessera.plans.duckdb_text import MEMBER_RECORDS, PAYMENT_FIELDS, VALID_RATINGS  # noqa: E402
+
+sql_split, sql_int, sql_long, sql_blank = sqlx.jvm_split, sqlx.parse_int, sqlx.parse_long, sqlx.is_blank
+
+PAYMENT_LINE_QUALITY_SQL = f"""WITH {PAYMENT_FIELDS}
+SELECT reason, count(*) AS lines FROM payment_fields GROUP BY reason"""
+
+PAYMENT_TOTAL_SQL = f"""WITH {PAYMENT_FIELDS}
+SELECT count(*) AS lines, sum(payment)::BIGINT AS total_payment, min(payment) AS min_payment,
+       max(payment) AS max_payment FROM valid_payments"""
+
+USER_PAYMENT_TOTALS_SQL = f"""WITH {PAYMENT_FIELDS}
+SELECT user_id, sum(payment)::BIGINT AS total_payment, min(payment) AS min_payment, max(payment) AS max_payment,
+       count(*) AS lines FROM valid_payments GROUP BY user_id"""
+
+USER_MEAN_PAYMENT_INT_SQL = f"""WITH {PAYMENT_FIELDS},
+s AS (SELECT user_id, sum(payment)::BIGINT AS total, count(*) AS n FROM valid_payments GROUP BY user_id)
+SELECT user_id, (CASE WHEN total >= 0 THEN total // n ELSE -((-total) // n) END)::BIGINT AS mean_payment FROM s"""
+
+USER_PAYMENT_FOLDS_SQL = f"""WITH {PAYMENT_FIELDS},
+l AS (SELECT user_id, list(payment ORDER BY payment) AS payments FROM valid_payments GROUP BY user_id)
+SELECT user_id, payments,
+       list_transform(payments, lambda p: p::BIGINT * 2) AS doubled,
+       payments[1] AS head,
+       payments[2:] AS tail,
+       list_reduce(list_transform(payments, lambda p: p::BIGINT), lambda acc, p: acc - p, 10::BIGINT) AS fold_left,
+       list_reduce(list_reverse(list_transform(payments, lambda p: p::BIGINT)), lambda acc, p: p - acc, 10::BIGINT)
+         AS fold_right
+FROM l"""
+
+TOP_PAYMENTS_SQL = f"""WITH counted AS (
+  SELECT {sql_int('p[3]')} AS payment FROM (SELECT line, {sql_split('line', ',')} AS p FROM payment_lines)
+  WHERE NOT {sql_blank('line')} AND len(p) = 4)
+SELECT (row_number() OVER (ORDER BY payment DESC))::INTEGER AS rank, payment
+FROM counted WHERE payment IS NOT NULL ORDER BY payment DESC LIMIT 5"""
+
+PAYMENT_SECONDARY_SORT_SQL = f"""WITH keyed AS (
+  SELECT line, {sql_long('p[1]')} AS k1, {sql_long('p[2]')} AS k2
+  FROM (SELECT line, {sql_split('line', ',')} AS p FROM payment_lines) WHERE NOT {sql_blank('line')})
+SELECT row_number() OVER (ORDER BY k1 DESC, k2 DESC, line ASC) AS position, line
+FROM keyed WHERE k1 IS NOT NULL AND k2 IS NOT NULL"""
+
+_PAYMENT_PARTITIONS = f"""parted AS (
+  SELECT (((user_id % 10) + 10) % 10)::INTEGER AS partition, user_id, line
+  FROM (SELECT line, {sql_long(sql_split('line', ',') + '[2]')} AS user_id FROM payment_lines)
+  WHERE user_id IS NOT NULL)"""
+
+PAYMENT_MOD_PARTITION_SQL = f"""WITH {_PAYMENT_PARTITIONS} SELECT partition, line FROM parted"""
+
+PAYMENT_PARTITION_PROFILE_SQL = f"""WITH {_PAYMENT_PARTITIONS}
+SELECT partition, count(*) AS line_count, count(DISTINCT user_id) AS distinct_users, min(user_id) AS min_user,
+       max(user_id) AS max_user FROM parted GROUP BY partition"""
+
+PAYMENTS_WITH_MEMBERS_SQL = f"""WITH {PAYMENT_FIELDS}, {MEMBER_RECORDS}
+SELECT p.order_id, p.user_id, p.payment, p.product_id, m.name, m.gender, m.age
+FROM valid_payments p JOIN member_records m ON p.user_id = m.id"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""WITH {PAYMENT_FIELDS}, {VALID_RATINGS},
+p AS (SELECT user_id, count(*) AS payments, sum(payment)::BIGINT AS total_payment FROM valid_payments GROUP BY user_id),
+r AS (SELECT user_id, count(*) AS ratings, avg(rating) AS mean_rating FROM valid_ratings GROUP BY user_id)
+SELECT coalesce(p.user_id, r.user_id) AS user_id, coalesce(p.payments, 0) AS payments, p.total_payment,
+       coalesce(r.ratings, 0) AS ratings, r.mean_rating
+FROM p FULL OUTER JOIN r ON p.user_id = r.user_id"""

@@ -166,3 +166,45 @@ def title_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
     # window over it stays small.
     return chars.select(F.row_number().over(Window.orderBy("character")).cast("int").alias("position"),
                         "character")
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+from tessera.plans.duckdb_text import COUNTED_MOVIES, COUNTED_RATINGS, VALID_RATINGS  # noqa: E402
+
+RATING_RECORDS_CLEAN_SQL = f"""WITH {VALID_RATINGS}
+SELECT user_id, movie_id, rating, make_timestamp(epoch * 1000000) AS ts FROM valid_ratings"""
+
+MOVIE_MEAN_RATING_SQL = f"""WITH {VALID_RATINGS}
+SELECT movie_id, count(*) AS ratings, avg(rating) AS mean_rating FROM valid_ratings GROUP BY movie_id"""
+
+TOP_RATED_MOVIES_SQL = f"""WITH {COUNTED_RATINGS}, {COUNTED_MOVIES},
+means AS (SELECT movie_id, avg(rating) AS mean_rating FROM counted_ratings GROUP BY movie_id HAVING avg(rating) > 4.0)
+SELECT m.movie_id, m.mean_rating, c.title FROM means m JOIN counted_movies c USING (movie_id)"""
+
+GENRE_MEAN_RATINGS_SQL = f"""WITH {VALID_RATINGS}, {COUNTED_MOVIES},
+genres AS (
+  SELECT DISTINCT movie_id, genre FROM (
+    SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM counted_movies WHERE genres IS NOT NULL)
+  WHERE genre <> '' AND genre <> '(no genres listed)')
+SELECT g.genre, count(*) AS ratings, avg(r.rating) AS mean_rating, count(DISTINCT r.movie_id) AS movies
+FROM valid_ratings r JOIN genres g USING (movie_id) GROUP BY g.genre"""
+
+RATING_BAND_COUNTS_SQL = f"""WITH {VALID_RATINGS},
+banded AS (
+  SELECT movie_id, CASE WHEN rating < 0.5 OR rating > 5.0 THEN 'invalid' WHEN rating >= 4.5 THEN 'loved'
+                        WHEN rating >= 3.5 THEN 'liked' WHEN rating >= 2.5 THEN 'mixed' ELSE 'disliked' END AS band
+  FROM valid_ratings),
+bands(band, band_order) AS (VALUES ('loved', 1), ('liked', 2), ('mixed', 3), ('disliked', 4), ('invalid', 5))
+SELECT band, band_order, count(*) AS ratings, count(DISTINCT movie_id) AS movies
+FROM banded JOIN bands USING (band) GROUP BY band, band_order"""
+
+USER_RATED_MOVIES_SQL = f"""WITH {VALID_RATINGS}
+SELECT user_id, list(movie_id ORDER BY movie_id) AS movie_ids FROM valid_ratings GROUP BY user_id"""
+
+MOVIE_RATING_COGROUP_SQL = f"""WITH {COUNTED_RATINGS}, {COUNTED_MOVIES},
+t AS (SELECT movie_id, list(title ORDER BY title) AS titles FROM counted_movies GROUP BY movie_id),
+r AS (SELECT movie_id, list(rating ORDER BY rating) AS ratings FROM counted_ratings GROUP BY movie_id)
+SELECT coalesce(t.movie_id, r.movie_id) AS movie_id, coalesce(t.titles, []::VARCHAR[]) AS titles,
+       coalesce(r.ratings, []::DOUBLE[]) AS ratings
+FROM t FULL OUTER JOIN r ON t.movie_id = r.movie_id"""

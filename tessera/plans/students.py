@@ -78,3 +78,17 @@ def student_report_lines(spark: SparkSession, tables_dir: str, emit: bool = True
     if emit:
         lines.foreachPartition(_print_lines)
     return lines
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+from tessera.plans.duckdb_text import STUDENT_ROWS  # noqa: E402
+
+STUDENT_CELLS_READ_SQL = f"""WITH {STUDENT_ROWS} SELECT row_key, name, gender, age FROM student_rows"""
+
+STUDENT_ROW_COUNT_SQL = "SELECT count(DISTINCT row_key) AS students FROM student_cells"
+
+STUDENT_REPORT_LINES_SQL = f"""WITH {STUDENT_ROWS}
+SELECT row_key, 'Row id: ' || row_key || ', Student name: ' || coalesce(name, 'null') || ', gender: '
+       || coalesce(gender, 'null') || ' and age: ' || coalesce(age::VARCHAR, 'null') AS line
+FROM student_rows"""

@@ -97,3 +97,16 @@ def text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts = _texts(spark, tables_dir)
     model = fit_text_classifier(texts)
     return score_texts(model, texts.filter(F.col("text").isNotNull() & F.col("label").isNull()))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+from tessera.plans.duckdb_text import whitespace_tokens as sql_tokens  # noqa: E402
+
+TEXT_TOKENS_SQL = f"SELECT id, {sql_tokens('text')} AS tokens FROM labelled_texts"
+
+TOP_TERMS_VOCABULARY_SQL = f"""WITH terms AS (
+  SELECT id, unnest({sql_tokens('text')}) AS term FROM labelled_texts WHERE text IS NOT NULL),
+stats AS (SELECT term, count(*) AS total_count, count(DISTINCT id) AS doc_freq FROM terms GROUP BY term)
+SELECT (row_number() OVER (ORDER BY total_count DESC, term))::INTEGER AS position, term, total_count, doc_freq
+FROM stats WHERE doc_freq >= 2 ORDER BY total_count DESC, term LIMIT 5"""
