@@ -44,15 +44,16 @@ def tfidf(df: DataFrame, id_col: str, tokens: str, num_features: int) -> DataFra
     """TF-IDF weights ``count * ln((N + 1) / (df + 1))`` per id and non-empty bucket.
 
     ``IDF`` is fitted on the hashed counts (a tree aggregate of one vector of
-    ``num_features`` document frequencies), then applied row by row.
+    ``num_features`` document frequencies).  Its weight vector, one number
+    per bucket and so bounded by ``num_features``, is joined by broadcast
+    to the non-zero ``(id, bucket, count)`` entries.
     """
+    spark = df.sparkSession
     tf = hashed_counts(df.select(id_col, tokens), tokens, num_features)
     idf = IDF(minDocFreq=0, inputCol="tf", outputCol="w").fit(tf)
-    weighted = idf.transform(tf)
-    counts = vector_to_array(F.col("tf"))
-    weights = vector_to_array(F.col("w"))
-    entries = F.filter(
-        F.transform(counts, lambda c, i: F.struct(i.alias("bucket"), c.alias("c"), weights[i].alias("weight"))),
-        lambda e: e["c"] != 0)
-    return (weighted.select(id_col, F.explode(entries).alias("e"))
-            .select(id_col, F.col("e.bucket").cast("int").alias("bucket"), F.col("e.weight").alias("weight")))
+    weights = spark.createDataFrame([(i, float(w)) for i, w in enumerate(idf.idf.toArray())],
+                                    "bucket int, idf double")
+    counts = (tf.select(id_col, nonzero_entries("tf", "bucket", "value").alias("e"))
+              .select(id_col, F.col("e.bucket").cast("int").alias("bucket"), F.col("e.value").alias("count")))
+    return (counts.join(F.broadcast(weights), "bucket")
+            .select(id_col, "bucket", (F.col("count") * F.col("idf")).alias("weight")))

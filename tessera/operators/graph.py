@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import join_hot_keys
@@ -56,17 +56,20 @@ def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-              max_iter: int = 500, job: str = "page-rank") -> DataFrame:
+              max_rounds: int = 500, rounds_per_write: int = 5, job: str = "page-rank") -> DataFrame:
     """Solve ``rank(v) = (1 - d) + d * sum over edges u->v of rank(u) / outdeg(u)``.
 
     Vertices without out-edges pass nothing on.  Parallel edges are merged
     into one weighted edge (``copies / outdeg(src)``) once, up front.  Each
-    round joins the ranks to the weighted edges, sums the contributions per
-    target (map-side combined, so a vertex with many in-edges is no hot
-    spot) and writes the new ranks to the checkpoint folder, which keeps
-    every round's plan two joins deep.  The largest change, relative to the
-    new rank, is gathered by an observation of that same write; iteration
-    stops when it falls below ``tol``.
+    round joins the ranks to the weighted edges and sums the contributions
+    per target (map-side combined, so a vertex with many in-edges is no hot
+    spot).  Every ``rounds_per_write`` rounds the ranks are written to the
+    checkpoint folder, which keeps each job's plan a few joins deep and lets
+    a lost executor recompute at most that many rounds.  After each write
+    the largest change since the previous write, relative to the new rank,
+    is aggregated from the two written tables; iteration stops when it
+    falls below ``tol`` (the change over several rounds bounds the change of
+    the last one).
     """
     spark = vertices.sparkSession
     root = work_dir(spark, job)
@@ -76,25 +79,30 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
                .select("src", "dst", (F.col("_copies") / F.col("_out")).alias("w")))
     weights.write.parquet(f"{root}/edges")
     weights = spark.read.parquet(f"{root}/edges")
-    ids = vertices.select("id")
-    ids.write.parquet(f"{root}/vertices")
+    vertices.select("id").write.parquet(f"{root}/vertices")
     ids = spark.read.parquet(f"{root}/vertices")
     ids.select("id", F.lit(1.0).alias("rank")).write.parquet(f"{root}/rank-0")
-    ranks = spark.read.parquet(f"{root}/rank-0")
+    written = spark.read.parquet(f"{root}/rank-0")
     base = 1.0 - damping
-    for i in range(1, max_iter + 1):
+
+    def step(ranks: DataFrame) -> DataFrame:
         contrib = (weights.join(ranks.withColumnRenamed("id", "src"), "src")
                    .groupBy("dst").agg(F.sum(F.col("w") * F.col("rank")).alias("_in")))
-        new = (ids.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-               .join(ranks.withColumnRenamed("rank", "_old"), "id")
-               .select("id", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"), "_old"))
-        obs = Observation(f"pagerank_{i}")
-        change = F.abs(F.col("rank") - F.col("_old")) / F.col("rank")
-        new = new.observe(obs, F.max(change).alias("change"))
-        new.select("id", "rank").write.parquet(f"{root}/rank-{i}")
-        ranks = spark.read.parquet(f"{root}/rank-{i}")
-        delta = obs.get["change"]
+        return (ids.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
+                .select("id", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
+
+    done = 0
+    while done < max_rounds:
+        rounds = min(rounds_per_write, max_rounds - done)
+        ranks = written
+        for _ in range(rounds):
+            ranks = step(ranks)
+        done += rounds
+        ranks.write.parquet(f"{root}/rank-{done}")
+        previous, written = written, spark.read.parquet(f"{root}/rank-{done}")
+        compared = written.join(previous.withColumnRenamed("rank", "_old"), "id")
+        delta = compared.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
         if delta is None or delta < tol:
-            log.info("page rank converged after %d rounds (change %s)", i, delta)
+            log.info("page rank converged after %d rounds (change %s)", done, delta)
             break
-    return ranks
+    return written

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import field, is_blank, jvm_split, parse_int, parse_long
+from tessera.functions.text import field, is_blank, jvm_split, parse_int, parse_long, parse_once
 from tessera.operators.aggregate import mean_by_key_int, value_runs, expand_runs
 from tessera.operators.joins import join_hot_keys
 from tessera.operators.partitioning import modulo_partition, partition_by_key, partition_profile
@@ -98,10 +98,10 @@ def top_payment_values(lines: DataFrame) -> DataFrame:
     A line counts when it is not blank, splits into exactly four fields and
     its third field is a 32-bit integer.
     """
-    parts = jvm_split(F.col("line"), ",")
-    return (lines.filter(~is_blank("line") & (F.size(parts) == 4))
-            .select(parse_int(field(parts, 2)).alias("payment"))
-            .filter(F.col("payment").isNotNull()))
+    def fields(p):
+        return [F.size(p).alias("_n"), parse_int(field(p, 2)).alias("payment")]
+    parsed = parse_once(lines.filter(~is_blank("line")), jvm_split(F.col("line"), ","), fields)
+    return parsed.filter((F.col("_n") == 4) & F.col("payment").isNotNull()).select("payment")
 
 
 def top_payments(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -112,10 +112,10 @@ def top_payments(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 
 def secondary_sort_keys(lines: DataFrame) -> DataFrame:
     """Lines with two leading integer fields ``k1, k2``; others are skipped."""
-    parts = jvm_split(F.col("line"), ",")
-    return (lines.filter(~is_blank("line"))
-            .select("line", parse_long(field(parts, 0)).alias("k1"), parse_long(field(parts, 1)).alias("k2"))
-            .filter(F.col("k1").isNotNull() & F.col("k2").isNotNull()))
+    def fields(p):
+        return [parse_long(field(p, 0)).alias("k1"), parse_long(field(p, 1)).alias("k2")]
+    parsed = parse_once(lines.filter(~is_blank("line")), jvm_split(F.col("line"), ","), fields, keep=("line",))
+    return parsed.filter(F.col("k1").isNotNull() & F.col("k2").isNotNull())
 
 
 def payment_secondary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,10 +133,10 @@ def payment_secondary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_partitions(lines: DataFrame, n: int = 10) -> DataFrame:
     """Counted lines with ``partition = user_id mod n`` (non-negative) and the user id."""
-    parts = jvm_split(F.col("line"), ",")
-    user = parse_long(field(parts, 1))
-    return (lines.select(modulo_partition(user, n).alias("partition"), user.alias("user_id"), "line")
-            .filter(F.col("user_id").isNotNull()))
+    parsed = parse_once(lines, jvm_split(F.col("line"), ","),
+                        lambda p: [parse_long(field(p, 1)).alias("user_id")], keep=("line",))
+    return (parsed.filter(F.col("user_id").isNotNull())
+            .select(modulo_partition(F.col("user_id"), n).alias("partition"), "user_id", "line"))
 
 
 def payment_mod_partition(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

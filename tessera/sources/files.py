@@ -9,12 +9,30 @@ from pyspark.sql import functions as F
 def read_lines(spark: SparkSession, path: str, line_col: str = "line") -> DataFrame:
     """Lines of text as one ``line`` column.
 
-    ``path`` may be text files (one row per line, read with ``spark.read.text``)
-    or a Parquet table that already holds a ``line`` column.
+    ``path`` may be text files (one row per line, read with ``spark.read.text``
+    where only LF ends a line) or a Parquet table that already holds a
+    ``line`` column.  Parsing lines is CPU work, so a scan that yields fewer
+    splits than the cluster has cores is spread out first (see
+    :func:`spread`).
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select(line_col)
-    return spark.read.text(path).withColumnRenamed("value", line_col)
+        df = spark.read.parquet(path).select(line_col)
+    else:
+        df = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", line_col)
+    return spread(df)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan has fewer.
+
+    A large input already has many splits and is returned unchanged; a file
+    that cannot be split (one Parquet row group, a compressed text file)
+    would otherwise leave the parsing to a single task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def write_text(df: DataFrame, text: Column, path: str, mode: str = "errorifexists") -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
-    field, is_blank, jvm_split, parse_decimal, parse_int, parse_long,
+    field, is_blank, jvm_split, parse_decimal, parse_int, parse_long, parse_once,
 )
 
 
@@ -23,17 +23,11 @@ def rating_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Adds ``n_fields``, ``user_id``, ``movie_id``, ``rating`` and ``epoch``;
     a field that does not parse (or is missing) is null.
     """
-    parts = jvm_split(F.col(line_col), "::")
-    return (lines
-            .withColumn("_parts", parts)
-            .select(
-                "*",
-                F.size("_parts").alias("n_fields"),
-                parse_long(field(F.col("_parts"), 0)).alias("user_id"),
-                parse_long(field(F.col("_parts"), 1)).alias("movie_id"),
-                parse_decimal(field(F.col("_parts"), 2)).alias("rating"),
-                parse_long(field(F.col("_parts"), 3)).alias("epoch"))
-            .drop("_parts"))
+    def fields(p):
+        return [F.size(p).alias("n_fields"), parse_long(field(p, 0)).alias("user_id"),
+                parse_long(field(p, 1)).alias("movie_id"), parse_decimal(field(p, 2)).alias("rating"),
+                parse_long(field(p, 3)).alias("epoch")]
+    return parse_once(lines, jvm_split(F.col(line_col), "::"), fields, keep=tuple(lines.columns))
 
 
 def valid_rating() -> Column:
@@ -66,9 +60,9 @@ def counted_ratings(lines: DataFrame) -> DataFrame:
     The looser rule of the movie-rating jobs: the user and time fields are not
     looked at.  Columns: ``movie_id bigint, rating double``.
     """
-    parts = jvm_split(F.col("line"), "::")
-    return (lines.select(parse_long(field(parts, 1)).alias("movie_id"),
-                         parse_decimal(field(parts, 2)).alias("rating"))
+    def fields(p):
+        return [parse_long(field(p, 1)).alias("movie_id"), parse_decimal(field(p, 2)).alias("rating")]
+    return (parse_once(lines, jvm_split(F.col("line"), "::"), fields)
             .filter(F.col("movie_id").isNotNull() & F.col("rating").isNotNull()))
 
 
@@ -81,10 +75,10 @@ def movie_records(lines: DataFrame) -> DataFrame:
     when the third field is missing).  The title is field 2 exactly as
     written, even when the title itself holds ``::``.
     """
-    parts = jvm_split(F.col("line"), "::")
-    return (lines.select(parse_long(field(parts, 0)).alias("movie_id"),
-                         field(parts, 1).alias("title"),
-                         field(parts, 2).alias("genres"))
+    def fields(p):
+        return [parse_long(field(p, 0)).alias("movie_id"), field(p, 1).alias("title"),
+                field(p, 2).alias("genres")]
+    return (parse_once(lines, jvm_split(F.col("line"), "::"), fields)
             .filter(F.col("movie_id").isNotNull() & F.col("title").isNotNull()))
 
 
@@ -101,14 +95,11 @@ def payment_fields(lines: DataFrame) -> DataFrame:
     (an id is not a 64-bit integer or the payment not a 32-bit one), else
     ``ok``.
     """
-    parts = jvm_split(F.col("line"), ",")
-    typed = lines.select(
-        "line",
-        F.size(parts).alias("n_fields"),
-        parse_long(field(parts, 0)).alias("order_id"),
-        parse_long(field(parts, 1)).alias("user_id"),
-        parse_int(field(parts, 2)).alias("payment"),
-        parse_long(field(parts, 3)).alias("product_id"))
+    def fields(p):
+        return [F.size(p).alias("n_fields"), parse_long(field(p, 0)).alias("order_id"),
+                parse_long(field(p, 1)).alias("user_id"), parse_int(field(p, 2)).alias("payment"),
+                parse_long(field(p, 3)).alias("product_id")]
+    typed = parse_once(lines, jvm_split(F.col("line"), ","), fields, keep=("line",))
     reason = (F.when(is_blank("line"), "blank")
               .when(F.col("n_fields") != 4, "field_count")
               .when(F.col("order_id").isNull() | F.col("user_id").isNull()
@@ -127,7 +118,7 @@ def payment_records(lines: DataFrame) -> DataFrame:
 
 def counted_numbers(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines that hold one signed 32-bit integer (blanks trimmed) as ``value``."""
-    return (lines.select(*keep, parse_int("line").alias("value"))
+    return (parse_once(lines, F.col("line"), lambda p: [parse_int(p).alias("value")], keep=keep)
             .filter(F.col("value").isNotNull()))
 
 
@@ -135,15 +126,10 @@ def counted_numbers(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def member_fields(lines: DataFrame) -> DataFrame:
     """``id:name:gender:age`` split with ``n_fields``, typed ``id`` and ``age``."""
-    parts = jvm_split(F.col("line"), ":")
-    return lines.select(
-        "line",
-        F.size(parts).alias("n_fields"),
-        parse_long(field(parts, 0)).alias("id"),
-        field(parts, 1).alias("name"),
-        field(parts, 2).alias("gender"),
-        field(parts, 3).alias("age_text"),
-        parse_int(field(parts, 3)).alias("age"))
+    def fields(p):
+        return [F.size(p).alias("n_fields"), parse_long(field(p, 0)).alias("id"), field(p, 1).alias("name"),
+                field(p, 2).alias("gender"), field(p, 3).alias("age_text"), parse_int(field(p, 3)).alias("age")]
+    return parse_once(lines, jvm_split(F.col("line"), ":"), fields, keep=("line",))
 
 
 def member_records(lines: DataFrame) -> DataFrame:
@@ -168,10 +154,10 @@ def flower_records(lines: DataFrame) -> DataFrame:
     Columns: ``line, f1..f4 double, species string``.  Lines with another
     field count, an unparsable number or an empty species are left out.
     """
-    parts = jvm_split(F.col("line"), " ")
-    nums = [parse_decimal(field(parts, i)).alias(name) for i, name in enumerate(FLOWER_FEATURES)]
-    species = field(parts, 4)
-    return (lines.select("line", F.size(parts).alias("_n"), *nums, species.alias("species"))
+    def fields(p):
+        nums = [parse_decimal(field(p, i)).alias(name) for i, name in enumerate(FLOWER_FEATURES)]
+        return [F.size(p).alias("_n"), *nums, field(p, 4).alias("species")]
+    return (parse_once(lines, jvm_split(F.col("line"), " "), fields, keep=("line",))
             .filter((F.col("_n") == 5) & (F.col("species") != "")
                     & F.col("f1").isNotNull() & F.col("f2").isNotNull()
                     & F.col("f3").isNotNull() & F.col("f4").isNotNull())
