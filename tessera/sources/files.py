@@ -23,16 +23,18 @@ def read_lines(spark: SparkSession, path: str, line_col: str = "line") -> DataFr
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan has fewer.
+    """Spread ``df`` evenly over at least ``min_partitions`` tasks when its scan has fewer.
 
     A large input already has many splits and is returned unchanged; a file
     that cannot be split (one Parquet row group, a compressed text file)
-    would otherwise leave the parsing to a single task.
+    would otherwise leave the parsing to a single task.  Rows are hashed on
+    their row id, which balances the tasks without the local sort that a
+    round-robin repartition needs.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, F.monotonically_increasing_id())
 
 
 def write_text(df: DataFrame, text: Column, path: str, mode: str = "errorifexists") -> None:

@@ -28,7 +28,7 @@ from tessera.functions.text import parse_int, space_words
 from tessera.operators.aggregate import cogroup
 from tessera.session import work_dir
 from tessera.streaming.runner import (
-    _await, last_batch, read_batches, run_append, run_complete, run_per_batch, start_per_batch,
+    _await, last_batch, run_append, run_complete, run_per_batch, run_updates, start_per_batch,
 )
 from tessera.streaming.sources import message_stream, text_file_stream
 
@@ -153,7 +153,7 @@ def topic_union_counts(spark: SparkSession, source: str, topics: tuple[str, str]
     merged = first.unionByName(second)
     counts = merged.groupBy("topic", hour_window(F.col("timestamp")).alias("w")).agg(
         F.count(F.lit(1)).alias("messages"))
-    result = run_complete(counts, f"{work}/out", f"{work}/checkpoint")
+    result = run_updates(counts, ["topic", "w"], f"{work}/out", f"{work}/checkpoint")
     return result.select("topic", F.col("w.start").alias("hour_start"), "messages")
 
 
@@ -200,11 +200,25 @@ def stateful_word_count(spark: SparkSession, source: str, topics: list[str] | No
                         work: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Running word counts kept as keyed state.
 
-    Returns ``(totals, changes)``: the final count per word, and every
-    batch's changed words with their new totals and ``batch_id``.
+    The per-word totals live in the streaming state store (checkpointed,
+    never expired) and are combined map-side before the keyed shuffle.  In
+    ``update`` mode each batch emits only the words it changed, with their
+    new totals.  Returns ``(totals, changes)``: the final count per word, and
+    every batch's changed words with ``batch_id``.
     """
     work = _work(spark, work, "stateful-word-count")
     words = stream_word_counts(spark, source, topics or LOG_TOPICS)
+    updates = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    changes = run_per_batch(updates, lambda b, i: b, f"{work}/changes", f"{work}/checkpoint", "update")
+    totals = changes.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    return totals, changes
+
+
+def stateful_word_count_by_function(spark: SparkSession, source: str, topics: list[str] | None = None,
+                                    work: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The same running count with a user state function (:func:`update_state_by_key`)."""
+    work = _work(spark, work, "stateful-word-count-fn")
+    words = stream_word_counts(spark, source, topics or LOG_TOPICS)
     updates = update_state_by_key(words, "word", _sum_counts, "total long", "word string, count long",
                                   combine=_partial_counts, combined_schema="word string, n long")
     changes = run_per_batch(updates, lambda b, i: b, f"{work}/changes", f"{work}/checkpoint", "update")
@@ -263,8 +277,8 @@ def message_window_counts(spark: SparkSession, source: str, length: str = "10 mi
                           work: str | None = None) -> DataFrame:
     """Messages per tumbling event-time window, no lateness limit."""
     work = _work(spark, work, "message-window-counts")
-    result = run_complete(windowed_counts(message_stream(spark, source), length), f"{work}/out",
-                          f"{work}/checkpoint")
+    result = run_updates(windowed_counts(message_stream(spark, source), length), ["w"], f"{work}/out",
+                         f"{work}/checkpoint")
     return result.select(*window_columns("w"), "messages")
 
 
@@ -279,7 +293,8 @@ def event_time_word_count(spark: SparkSession, source: str, length: str = "10 mi
     """Word counts per sliding event-time window; late messages count in their own windows."""
     work = _work(spark, work, "event-time-word-count")
     words = _words(message_stream(spark, source, topics or LOG_TOPICS), line="value", keep=("timestamp",))
-    result = run_complete(windowed_word_counts(words, length, slide), f"{work}/out", f"{work}/checkpoint")
+    result = run_updates(windowed_word_counts(words, length, slide), ["w", "word"], f"{work}/out",
+                         f"{work}/checkpoint")
     return result.select(*window_columns("w"), "word", "count")
 
 
@@ -289,8 +304,8 @@ def kafka_window_word_count(spark: SparkSession, source: str, topics: list[str]
     work = _work(spark, work, "kafka-window-word-count")
     msgs = message_stream(spark, source, topics or LOG_TOPICS, broker=broker)
     words = _words(msgs, line="value", keep=("timestamp",))
-    result = run_complete(windowed_word_counts(words, "2 minutes", "10 seconds"), f"{work}/out",
-                          f"{work}/checkpoint")
+    result = run_updates(windowed_word_counts(words, "2 minutes", "10 seconds"), ["w", "word"], f"{work}/out",
+                         f"{work}/checkpoint")
     return result.select(*window_columns("w"), "word", "count")
 
 
@@ -308,7 +323,7 @@ def digit_window_sums(spark: SparkSession, source: str, topic: str = "digits", l
               .select("timestamp", F.explode(digit_tokens(F.col("value"))).alias("digit")))
     sums = digits.groupBy(event_windows(F.col("timestamp"), length, slide).alias("w")).agg(
         F.count(F.lit(1)).alias("digits"), F.sum(F.col("digit").cast("bigint")).alias("digit_sum"))
-    result = run_complete(sums, f"{work}/out", f"{work}/checkpoint")
+    result = run_updates(sums, ["w"], f"{work}/out", f"{work}/checkpoint")
     return result.select(*window_columns("w"), "digits", "digit_sum")
 
 

@@ -7,6 +7,10 @@ Sinks write to folders, never to driver memory:
   batch re-run after a failure replaces its own output (idempotent).
 * :func:`run_complete` keeps the whole result table of a ``complete`` mode
   aggregation; the last batch folder is the final result.
+* :func:`run_updates` runs an aggregation in ``update`` mode: each batch
+  writes only the rows it changed, and the final table is the newest row
+  of every key.  Use it when only the final result matters; the sink then
+  receives work proportional to the changes, not to the whole table.
 * :func:`run_append` uses the file sink, whose commit log makes the output
   exactly-once across restarts.
 """
@@ -62,6 +66,20 @@ def run_complete(aggregated: DataFrame, out_dir: str, checkpoint: str) -> DataFr
     return last_batch(spark, out_dir)
 
 
+def run_updates(aggregated: DataFrame, keys: list[str], out_dir: str, checkpoint: str) -> DataFrame:
+    """Run an aggregation in ``update`` mode; returns the final value of every key."""
+    spark = aggregated.sparkSession
+    _await(start_per_batch(aggregated, keep_rows, out_dir, checkpoint, "update"))
+    return latest_rows(spark.read.parquet(out_dir), keys)
+
+
+def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the newest ``batch_id`` for every key of a table of changes."""
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def last_batch(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows of the newest ``batch_id`` folder (a complete-mode result)."""
     batches = spark.read.parquet(out_dir)

@@ -93,6 +93,9 @@ def test_stateful_and_resumed_counts_equal_batch_counts(spark, scratch):
     totals, changes = jobs.stateful_word_count(spark, folder, work=os.path.join(scratch, "s"))
     assert {r.word: r["count"] for r in totals.collect()} == {"a": 4, "b": 2, "c": 1, "": 1}
     assert changes.filter("batch_id = 1").count() == 1
+    by_fn, fn_changes = jobs.stateful_word_count_by_function(spark, folder, work=os.path.join(scratch, "f"))
+    assert {r.word: r["count"] for r in by_fn.collect()} == {"a": 4, "b": 2, "c": 1, "": 1}
+    assert fn_changes.filter("batch_id = 1").count() == 1
     counts = jobs.resumable_topic_counts(spark, folder, stop_after_batches=1, work=os.path.join(scratch, "r"))
     assert {r.topic: r.messages for r in counts.collect()} == {"app-log": 2, "web-log": 2, "digits": 1}
     digits = jobs.digit_window_sums(spark, folder, work=os.path.join(scratch, "d"))
