@@ -68,3 +68,33 @@ def number_copies(df: DataFrame, cols: list[str], out: str = "copy", chunk: int
     first = F.col("_chunk") * chunk + 1
     last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk)
     return spread.select(*cols, F.explode(F.sequence(first, last)).alias(out))
+
+
+def reduce_by_key_with(df: DataFrame, key: str, value: str, reduce, value_type: str) -> DataFrame:
+    """Reduce each key's values with a Python function ``reduce(a, b)``.
+
+    The reduction runs in two steps like a map-side combine: every task
+    folds its own Arrow batches per key (``mapInPandas``), and only those
+    partial results are shuffled by key and folded again
+    (``applyInPandas``).  ``reduce`` must be associative.  Built-in
+    aggregates are faster; this is the route for reductions they lack.
+    """
+    import functools
+
+    import pandas as pd
+
+    def fold(values):
+        return functools.reduce(reduce, values)
+
+    def partial(batches):
+        for part in batches:
+            if len(part):
+                grouped = part.groupby(key, sort=False, dropna=False)[value].agg(lambda s: fold(list(s)))
+                yield grouped.reset_index()
+
+    def final(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({key: [group[key].iloc[0]], value: [fold(list(group[value]))]})
+
+    schema = f"{key} {dict(df.dtypes)[key]}, {value} {value_type}"
+    partials = df.select(key, value).mapInPandas(partial, schema)
+    return partials.groupBy(key).applyInPandas(final, schema)

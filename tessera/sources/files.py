@@ -59,3 +59,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
     """Headerless CSV read back as string columns ``_c0, _c1, ...``; empty fields are null."""
     return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: str, stream: bool = False) -> DataFrame:
+    """JSON lines under a declared schema (no inference pass); batch or stream.
+
+    Spark's JSON source is lenient: an array of objects yields one row per
+    element and trailing text after a value is ignored.  Use
+    :func:`tessera.functions.json_lines.classify_json` on the raw lines where
+    only complete single objects may count.
+    """
+    reader = spark.readStream if stream else spark.read
+    return reader.schema(schema).json(path)

@@ -44,3 +44,22 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines received over TCP from ``host:port`` as ``line`` (no replay on restart)."""
     return (spark.readStream.format("socket").option("host", host).option("port", port).load()
             .select(F.col("value").alias("line")))
+
+
+def publish_stream(messages: DataFrame, checkpoint: str, broker_options: dict[str, str] | None = None,
+                   folder: str | None = None, trigger: dict | None = None):
+    """Continuously publish a stream of ``topic, key, value`` rows.
+
+    With ``broker_options`` the rows go to Kafka; otherwise they are appended
+    to ``folder`` as a Parquet folder topic split by topic.  Returns the
+    started query.
+    """
+    rows = messages.select("topic", "key", "value")
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    if broker_options:
+        writer = writer.format("kafka").options(**broker_options)
+    else:
+        if folder is None:
+            raise ValueError("either broker_options or folder is needed")
+        writer = writer.format("parquet").option("path", folder).partitionBy("topic")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

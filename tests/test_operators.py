@@ -115,3 +115,11 @@ def test_fold_example_from_one_to_five(spark, scratch):
     got = {r.user_id: (r.payments, r.fold_left, r.fold_right, r.tail) for r in user_payment_folds(spark, scratch).collect()}
     assert got[1] == ([1, 2, 3, 4, 5], -5, -7, [2, 3, 4, 5])
     assert got[2] == ([7], 3, -3, [])
+
+
+def test_reduce_by_key_with_python_function(spark):
+    from tessera.operators.aggregate import reduce_by_key_with
+    rows = [(1, 2), (1, 3), (2, 5), (1, 4), (3, -1)] * 3
+    df = spark.createDataFrame(rows, "k long, v long").repartition(4)
+    got = {r.k: r.v for r in reduce_by_key_with(df, "k", "v", lambda a, b: a * b, "bigint").collect()}
+    assert got == {1: (2 * 3 * 4) ** 3, 2: 125, 3: -1}

@@ -123,3 +123,14 @@ def test_same_batch_join_and_cogroup(spark, scratch):
     grouped = jobs.same_batch_message_cogroup(spark, folder, work=os.path.join(scratch, "c"))
     got = sorted((r.batch_id, r.key, r.left_values, r.right_values) for r in grouped.collect())
     assert got == [(0, "h1", ["a1"], ["w1"]), (0, "h2", [], ["w2"]), (1, "h1", [], ["w3"]), (1, "h2", ["a2"], [])]
+
+
+def test_publish_stream_to_a_folder_topic(spark, scratch):
+    from tessera.streaming.sources import message_stream, publish_stream
+    batches = [[("app-log", None, "a", _t(1, 0))], [("web-log", "k", "b", _t(1, 1))]]
+    folder = _message_files(os.path.join(scratch, "m"), batches)
+    out = os.path.join(scratch, "topic")
+    query = publish_stream(message_stream(spark, folder), os.path.join(scratch, "ck"), folder=out)
+    query.awaitTermination()
+    got = sorted((r.topic, r.key, r.value) for r in spark.read.parquet(out).collect())
+    assert got == [("app-log", None, "a"), ("web-log", "k", "b")]
