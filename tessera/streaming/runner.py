@@ -24,6 +24,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB unless the session already chose a state store.
+
+    The default store keeps every key's state on the JVM heap; sliding
+    windows and word-level state outgrow it quickly.  RocksDB keeps state on
+    local disk with a bounded memory footprint and checkpoints it like any
+    other store.  The choice is recorded in each new query's checkpoint.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def _await(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -39,6 +55,7 @@ def _batch_writer(out_dir: str, fn: Callable[[DataFrame, int], DataFrame]):
 def start_per_batch(stream: DataFrame, fn: Callable[[DataFrame, int], DataFrame], out_dir: str,
                     checkpoint: str, output_mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
     """Start a query that writes ``fn(batch, batch_id)`` for every micro-batch."""
+    prefer_rocksdb_state(stream.sparkSession)
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(_batch_writer(out_dir, fn))
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -90,6 +107,7 @@ def last_batch(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_append(stream: DataFrame, out_dir: str, checkpoint: str,
                partition_by: list[str] | None = None) -> DataFrame:
     """Append every output row to a Parquet folder table; returns the table."""
+    prefer_rocksdb_state(stream.sparkSession)
     writer = (stream.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", out_dir))
     if partition_by:
