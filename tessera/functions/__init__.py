@@ -1,6 +1,11 @@
 """Column expressions shared by the jobs; all run inside the JVM."""
 
-from tessera.functions.text import (  # noqa
+from tessera.functions.text import (
     BLANKS, strip_blanks, jvm_split, space_words, whitespace_tokens,
     parse_long, parse_int, parse_decimal, code_points,
 )
+
+__all__ = [
+    "BLANKS", "strip_blanks", "jvm_split", "space_words", "whitespace_tokens",
+    "parse_long", "parse_int", "parse_decimal", "code_points",
+]

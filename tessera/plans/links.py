@@ -9,6 +9,7 @@ from tessera.operators.graph import build_vertices, degrees, page_rank, triplets
 from tessera.sources.files import read_lines
 from tessera.sources.records import member_records
 from tessera.sources.tables import read_table, table_path
+from tessera.plans.duckdb_text import MEMBER_RECORDS
 
 VERTEX_ATTRIBUTES = ["name", "gender", "age"]
 
@@ -50,7 +51,6 @@ def link_page_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85,
 
 # ------------------------------------------------ reference SQL (DuckDB)
 
-from tessera.plans.duckdb_text import MEMBER_RECORDS  # noqa: E402
 
 _VERTICES = f"""{MEMBER_RECORDS},
 ids AS (SELECT id FROM member_records UNION SELECT src FROM friend_links UNION SELECT dst FROM friend_links),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import space_words
 from tessera.sources.tables import read_table
+from tessera.plans.duckdb_text import LOG_WORDS
 
 
 def word_counts(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -35,7 +36,6 @@ def error_log_line_count(spark: SparkSession, tables_dir: str, text: str = "ERRO
 
 # ------------------------------------------------ reference SQL (DuckDB)
 
-from tessera.plans.duckdb_text import LOG_WORDS  # noqa: E402
 
 LOG_WORD_COUNT_SQL = f"""WITH {LOG_WORDS} SELECT word, count(*) AS count FROM log_words GROUP BY word"""
 

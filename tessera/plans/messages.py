@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tessera.functions.text import space_words, whitespace_tokens
 from tessera.operators.features import count_fixed_vocab
 from tessera.sources.tables import read_table
+from tessera.plans.duckdb_text import jvm_split as sql_split, utc, window_start
+from tessera.plans.duckdb_text import whitespace_tokens as sql_tokens
 
 LOG_TOPICS = ("app-log", "web-log")
 
@@ -45,13 +47,11 @@ def fixed_vocab_counts(spark: SparkSession, tables_dir: str,
 
 # ------------------------------------------------ reference SQL (DuckDB)
 
-from tessera.plans.duckdb_text import jvm_split as sql_split, utc, window_start  # noqa: E402
 
 HOURLY_ERROR_COUNTS_SQL = f"""SELECT topic, {window_start(utc('timestamp'), 3600)} AS hour_start, count(*) AS messages,
        count(*) FILTER (WHERE list_contains({sql_split('value', ' ')}, 'error')) AS error_messages
 FROM messages WHERE topic IN ('app-log', 'web-log') GROUP BY ALL"""
 
-from tessera.plans.duckdb_text import whitespace_tokens as sql_tokens  # noqa: E402
 
 FIXED_VOCAB_COUNTS_SQL = f"""WITH t AS (
   SELECT topic, partition, "offset", {sql_tokens('value')} AS tokens FROM messages

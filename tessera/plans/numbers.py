@@ -11,6 +11,7 @@ from tessera.sources.files import render_fields
 from tessera.sources.messages import publish_messages
 from tessera.sources.records import counted_numbers
 from tessera.sources.tables import read_table
+from tessera.plans.duckdb_text import COUNTED_NUMBERS
 
 
 def _number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +85,6 @@ def publish_number_messages(spark: SparkSession, tables_dir: str, topic: str = "
 
 # ------------------------------------------------ reference SQL (DuckDB)
 
-from tessera.plans.duckdb_text import COUNTED_NUMBERS  # noqa: E402
 
 NUMBER_MAX_MIN_SQL = f"""WITH {COUNTED_NUMBERS}
 SELECT max(value) AS max_value, min(value) AS min_value FROM counted_numbers HAVING count(*) > 0"""

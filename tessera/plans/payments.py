@@ -14,6 +14,8 @@ from tessera.session import work_dir
 from tessera.sources.files import read_lines
 from tessera.sources.records import member_records, payment_fields, payment_records
 from tessera.sources.tables import table_path
+from tessera.plans import duckdb_text as sqlx
+from tessera.plans.duckdb_text import MEMBER_RECORDS, PAYMENT_FIELDS, VALID_RATINGS
 
 
 def _payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,8 +182,6 @@ def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------ reference SQL (DuckDB)
 
-from tessera.plans import duckdb_text as sqlx  # noqa: E402
-from tessera.plans.duckdb_text import MEMBER_RECORDS, PAYMENT_FIELDS, VALID_RATINGS  # noqa: E402
 
 sql_split, sql_int, sql_long, sql_blank = sqlx.jvm_split, sqlx.parse_int, sqlx.parse_long, sqlx.is_blank
 

@@ -11,6 +11,7 @@ from tessera.session import work_dir
 from tessera.sources.files import read_lines, render_fields, write_text
 from tessera.sources.records import counted_ratings, movie_records, rating_fields, valid_rating
 from tessera.sources.tables import table_path
+from tessera.plans.duckdb_text import COUNTED_MOVIES, COUNTED_RATINGS, VALID_RATINGS
 
 
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,7 +171,6 @@ def title_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------ reference SQL (DuckDB)
 
-from tessera.plans.duckdb_text import COUNTED_MOVIES, COUNTED_RATINGS, VALID_RATINGS  # noqa: E402
 
 RATING_RECORDS_CLEAN_SQL = f"""WITH {VALID_RATINGS}
 SELECT user_id, movie_id, rating, make_timestamp(epoch * 1000000) AS ts FROM valid_ratings"""

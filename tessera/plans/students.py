@@ -11,6 +11,7 @@ from tessera.functions.text import parse_int
 from tessera.operators.materialize import materialize
 from tessera.sources.cells import cells_to_rows, row_maps
 from tessera.sources.tables import read_table
+from tessera.plans.duckdb_text import STUDENT_ROWS
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +83,6 @@ def student_report_lines(spark: SparkSession, tables_dir: str, emit: bool = True
 
 # ------------------------------------------------ reference SQL (DuckDB)
 
-from tessera.plans.duckdb_text import STUDENT_ROWS  # noqa: E402
 
 STUDENT_CELLS_READ_SQL = f"""WITH {STUDENT_ROWS} SELECT row_key, name, gender, age FROM student_rows"""
 

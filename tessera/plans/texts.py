@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import whitespace_tokens
 from tessera.operators.features import bucket_counts, tfidf
 from tessera.sources.tables import read_table
+from tessera.plans.duckdb_text import whitespace_tokens as sql_tokens
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +102,6 @@ def text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------ reference SQL (DuckDB)
 
-from tessera.plans.duckdb_text import whitespace_tokens as sql_tokens  # noqa: E402
 
 TEXT_TOKENS_SQL = f"SELECT id, {sql_tokens('text')} AS tokens FROM labelled_texts"
 

@@ -6,11 +6,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tessera.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from tessera.session import build_session
+
     session = build_session("local[4]", app_name="tessera-tests", shuffle_partitions=8)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-ckpt-"))

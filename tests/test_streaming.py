@@ -1,4 +1,7 @@
-"""Streaming jobs on small folders the tests write: per-batch, running, windowed and restart cases."""
+"""Streaming jobs on small folders the tests write: per-batch, running, windowed and restart cases.
+
+All lines and messages here are made up for the tests.
+"""
 
 import datetime as dt
 import os

@@ -1,4 +1,7 @@
-"""JVM string semantics of the text expressions."""
+"""JVM string semantics of the text expressions.
+
+The strings are made up for the tests, malformed numbers included.
+"""
 
 from pyspark.sql import functions as F
 
