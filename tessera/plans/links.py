@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import build_vertices, degrees, page_rank, triplets
+from tessera.operators.materialize import materialize
 from tessera.sources.files import read_lines
 from tessera.sources.records import member_records
 from tessera.sources.tables import read_table, table_path
@@ -34,8 +35,14 @@ def link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each link with the names of both ends.
+
+    The vertex table feeds two joins; it is written once to the checkpoint
+    folder so that the member records are parsed and deduplicated once.
+    """
     vertices, edges = link_graph_parts(spark, tables_dir)
-    return triplets(edges, vertices, "name").select("src", "dst", "kind", "created", "src_name", "dst_name")
+    names = materialize(vertices.select("id", "name"), "link-vertex-names")
+    return triplets(edges, names, "name").select("src", "dst", "kind", "created", "src_name", "dst_name")
 
 
 def link_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
