@@ -12,6 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.materialize import persisted
+
 
 def hash_split(key_cols: list[Column], test_share: float = 0.3, seed: int = 42) -> Column:
     """``'test'`` or ``'train'`` from a seeded 64-bit hash of the row's identity.
@@ -55,14 +57,16 @@ def indexed_classifier(rows: DataFrame, features: list[str], label: str, classif
     label_indexer = StringIndexer(inputCol=label, outputCol="label_index", stringOrderType="frequencyDesc")
     assembler = VectorAssembler(inputCols=features, outputCol="raw_features")
     feature_indexer = VectorIndexer(inputCol="raw_features", outputCol="features", maxCategories=max_categories)
-    prepared = Pipeline(stages=[label_indexer, assembler, feature_indexer]).fit(rows)
-    label_names = prepared.stages[0].labels
-    data = prepared.transform(rows)
-    classifier = classifier.setFeaturesCol("features").setLabelCol("label_index")
-    to_names = IndexToString(inputCol="prediction", outputCol=f"predicted_{label}", labels=label_names)
-    fitted = Pipeline(stages=[classifier, to_names]).fit(data.filter(F.col(split) == "train"))
-    scored = fitted.transform(data.filter(F.col(split) == "test"))
-    metrics = evaluate(scored, "label_index")
+    with persisted(rows):
+        # The indexers, the classifier and the evaluation all read the rows.
+        prepared = Pipeline(stages=[label_indexer, assembler, feature_indexer]).fit(rows)
+        label_names = prepared.stages[0].labels
+        data = prepared.transform(rows)
+        classifier = classifier.setFeaturesCol("features").setLabelCol("label_index")
+        to_names = IndexToString(inputCol="prediction", outputCol=f"predicted_{label}", labels=label_names)
+        fitted = Pipeline(stages=[classifier, to_names]).fit(data.filter(F.col(split) == "train"))
+        scored = fitted.transform(data.filter(F.col(split) == "test"))
+        metrics = evaluate(scored, "label_index")
     predictions = scored.withColumn("probability", F.array_max(vector_to_array(F.col("probability"))))
     model = PipelineModel(stages=prepared.stages + fitted.stages)
     run = ClassifierRun(model=model, predictions=predictions, metrics=metrics)

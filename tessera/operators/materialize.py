@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tessera.session import work_dir
@@ -17,3 +20,17 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = work_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+    """Keep ``df`` cached for the actions inside the block, then free it.
+
+    For a result read by several actions in a row (fit, then evaluate);
+    blocks that are dropped by a lost executor are recomputed from lineage.
+    """
+    df.persist(level)
+    try:
+        yield df
+    finally:
+        df.unpersist()
