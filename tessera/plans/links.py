@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators.graph import build_vertices, degrees, page_rank, triplets
 from tessera.operators.materialize import materialize

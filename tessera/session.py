@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,12 +68,3 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/tessera/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
