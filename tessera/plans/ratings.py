@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import code_points
 from tessera.operators.aggregate import cogroup, sorted_values
+from tessera.operators.ranking import global_rank
 from tessera.session import work_dir
 from tessera.sources.files import read_lines, render_fields, write_text
 from tessera.sources.records import counted_ratings, movie_records, rating_fields, valid_rating
@@ -163,10 +164,8 @@ def title_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct code points of the upper-cased titles, numbered in code point order."""
     chars = (movie_records(_movies(spark, tables_dir))
              .select(F.explode(code_points(F.upper("title"))).alias("character")).distinct())
-    # The distinct set is bounded by the size of Unicode, so a single ordered
-    # window over it stays small.
-    return chars.select(F.row_number().over(Window.orderBy("character")).cast("int").alias("position"),
-                        "character")
+    ranked = global_rank(chars, [F.col("character").asc()], "position", job="title-characters")
+    return ranked.select(F.col("position").cast("int").alias("position"), "character")
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

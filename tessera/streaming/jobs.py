@@ -411,24 +411,42 @@ def _tagged_pair(spark: SparkSession, source: str, left: str, right: str) -> Dat
     return a.unionByName(b)
 
 
+def newest_per_key(rows: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
+    """The row with the greatest ``order`` values for every ``key`` (one row per key)."""
+    best = F.max_by(F.struct(*cols), F.struct(*order)).alias("_best")
+    return rows.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in cols])
+
+
 def same_batch_message_join(spark: SparkSession, source: str, left: str = "app-log", right: str = "web-log",
                             work: str | None = None) -> DataFrame:
-    """Inner join on the message key of rows of two streams arriving in the same batch."""
+    """Join each keyed message of one stream to the other stream's message with the same key in the same batch.
+
+    The right side is first reduced to its newest message per key within
+    the batch (by timestamp, then partition and offset), so each left
+    message gets at most one partner and the output grows with the input,
+    not with the product of the two sides of a frequent key.  Left messages
+    whose key has no right message in that batch are dropped (inner join).
+    """
     work = _work(spark, work, "same-batch-join")
 
     def join(batch: DataFrame, batch_id: int) -> DataFrame:
         keyed = batch.filter(F.col("key").isNotNull())
         l_rows = keyed.filter(F.col("side") == "left").select(
             "key", F.col("offset").alias("left_offset"), F.col("value").alias("left_value"))
-        r_rows = keyed.filter(F.col("side") == "right").select(
-            "key", F.col("offset").alias("right_offset"), F.col("value").alias("right_value"))
+        newest = newest_per_key(keyed.filter(F.col("side") == "right"), "key",
+                                ["timestamp", "partition", "offset"], ["offset", "value"])
+        r_rows = newest.select("key", F.col("offset").alias("right_offset"), F.col("value").alias("right_value"))
         return l_rows.join(r_rows, "key")
     return run_per_batch(_tagged_pair(spark, source, left, right), join, f"{work}/out", f"{work}/checkpoint")
 
 
 def same_batch_message_cogroup(spark: SparkSession, source: str, left: str = "app-log",
                                right: str = "web-log", work: str | None = None) -> DataFrame:
-    """Per key and batch: the values of each of two streams (a missing side empty)."""
+    """Per key and batch: the values of each of two streams (a missing side empty).
+
+    A group never spans more than one micro-batch, whose size the source's
+    per-trigger limit bounds; values are gathered as distinct runs first.
+    """
     work = _work(spark, work, "same-batch-cogroup")
 
     def group(batch: DataFrame, batch_id: int) -> DataFrame:

@@ -118,14 +118,17 @@ def test_archive_keeps_each_message_once_across_restart(spark, scratch):
 
 
 def test_same_batch_join_and_cogroup(spark, scratch):
-    batches = [[("app-log", "h1", "a1", _t(1, 0)), ("web-log", "h1", "w1", _t(1, 0)), ("web-log", "h2", "w2", _t(1, 0))],
+    batches = [[("app-log", "h1", "a1", _t(1, 0)), ("web-log", "h1", "w1", _t(1, 0)), ("web-log", "h2", "w2", _t(1, 0)),
+                ("app-log", "h1", "a0", _t(1, 2)), ("web-log", "h1", "w0", _t(1, 5))],
                [("app-log", "h2", "a2", _t(2, 0)), ("web-log", "h1", "w3", _t(2, 0))]]
     folder = _message_files(os.path.join(scratch, "m"), batches)
     joined = jobs.same_batch_message_join(spark, folder, work=os.path.join(scratch, "j"))
-    assert sorted((r.batch_id, r.key, r.left_value, r.right_value) for r in joined.collect()) == [(0, "h1", "a1", "w1")]
+    assert sorted((r.batch_id, r.key, r.left_value, r.right_value) for r in joined.collect()) == [
+        (0, "h1", "a0", "w0"), (0, "h1", "a1", "w0")]
     grouped = jobs.same_batch_message_cogroup(spark, folder, work=os.path.join(scratch, "c"))
     got = sorted((r.batch_id, r.key, r.left_values, r.right_values) for r in grouped.collect())
-    assert got == [(0, "h1", ["a1"], ["w1"]), (0, "h2", [], ["w2"]), (1, "h1", [], ["w3"]), (1, "h2", ["a2"], [])]
+    assert got == [(0, "h1", ["a0", "a1"], ["w0", "w1"]), (0, "h2", [], ["w2"]), (1, "h1", [], ["w3"]),
+                   (1, "h2", ["a2"], [])]
 
 
 def test_publish_stream_to_a_folder_topic(spark, scratch):
