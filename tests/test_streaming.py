@@ -140,3 +140,25 @@ def test_publish_stream_to_a_folder_topic(spark, scratch):
     query.awaitTermination()
     got = sorted((r.topic, r.key, r.value) for r in spark.read.parquet(out).collect())
     assert got == [("app-log", None, "a"), ("web-log", "k", "b")]
+
+
+def test_output_modes_on_late_data(spark, scratch):
+    # One key, 10-minute windows, a 10-minute watermark; the 12:04 row arrives
+    # two batches after the watermark passed its window.
+    batches = [[("app-log", None, "w", _t(12, 1)), ("app-log", None, "w", _t(12, 12))],
+               [("app-log", None, "w", _t(12, 31))],
+               [("app-log", None, "w", _t(12, 32)), ("app-log", None, "w", _t(12, 3))],
+               [("app-log", None, "w", _t(12, 4)), ("app-log", None, "w", _t(12, 33))]]
+    folder = _message_files(os.path.join(scratch, "m"), batches)
+
+    def emitted(mode):
+        out = jobs.windowed_counts_in_mode(spark, folder, mode=mode, work=os.path.join(scratch, mode))
+        return sorted((r.batch_id, r.window_start.minute, r.messages) for r in out.collect())
+
+    assert [(m, n) for _, m, n in emitted("append")] == [(0, 2), (10, 1)]
+    update = emitted("update")
+    assert [n for _, m, n in update if m == 0] == [1, 2]
+    assert [n for _, m, n in update if m == 30] == [1, 2, 3]
+    complete = emitted("complete")
+    last = max(b for b, _, _ in complete)
+    assert sorted((m, n) for b, m, n in complete if b == last) == [(0, 3), (10, 1), (30, 3)]
