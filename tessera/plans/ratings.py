@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import code_points
+from tessera.functions.text import code_points, is_blank
 from tessera.operators.aggregate import cogroup, sorted_values
 from tessera.operators.ranking import global_rank
 from tessera.session import work_dir
 from tessera.sources.files import read_lines, render_fields, write_text
 from tessera.sources.records import counted_ratings, movie_records, rating_fields, valid_rating
 from tessera.sources.tables import table_path
+from tessera.plans import duckdb_text as sqlx
 from tessera.plans.duckdb_text import COUNTED_MOVIES, COUNTED_RATINGS, VALID_RATINGS
 
+sql_split, sql_long, sql_decimal, sql_blank = sqlx.jvm_split, sqlx.parse_long, sqlx.parse_decimal, sqlx.is_blank
+
 
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines(spark, table_path(tables_dir, "rating_lines"))
@@ -55,6 +58,25 @@ def rating_records_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records
 
 
+def rating_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating lines per quality reason, the first that applies.
+
+    ``blank`` (only characters up to U+0020), ``field_count`` (fewer than
+    four ``::`` fields), ``bad_user``, ``bad_movie``, ``bad_rating`` (not a
+    finite decimal), ``bad_time`` (epoch seconds not an integer), else
+    ``ok``.  The ``ok`` lines are exactly the typed rating records.
+    """
+    fields = rating_fields(_ratings(spark, tables_dir))
+    reason = (F.when(is_blank("line"), "blank")
+              .when(F.col("n_fields") < 4, "field_count")
+              .when(F.col("user_id").isNull(), "bad_user")
+              .when(F.col("movie_id").isNull(), "bad_movie")
+              .when(F.col("rating").isNull(), "bad_rating")
+              .when(F.col("epoch").isNull(), "bad_time")
+              .otherwise("ok"))
+    return fields.select(reason.alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def valid_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rating records computed on the fly (no table written)."""
     fields = rating_fields(_ratings(spark, tables_dir))
@@ -207,3 +229,13 @@ r AS (SELECT movie_id, list(rating ORDER BY rating) AS ratings FROM counted_rati
 SELECT coalesce(t.movie_id, r.movie_id) AS movie_id, coalesce(t.titles, []::VARCHAR[]) AS titles,
        coalesce(r.ratings, []::DOUBLE[]) AS ratings
 FROM t FULL OUTER JOIN r ON t.movie_id = r.movie_id"""
+
+RATING_LINE_QUALITY_SQL = f"""WITH f AS (
+  SELECT line, len(p) AS n, {sql_long('p[1]')} AS user_id, {sql_long('p[2]')} AS movie_id,
+         {sql_decimal('p[3]')} AS rating, {sql_long('p[4]')} AS epoch
+  FROM (SELECT line, {sql_split('line', '::')} AS p FROM rating_lines))
+SELECT CASE WHEN {sql_blank('line')} THEN 'blank' WHEN n < 4 THEN 'field_count' WHEN user_id IS NULL THEN 'bad_user'
+            WHEN movie_id IS NULL THEN 'bad_movie' WHEN rating IS NULL THEN 'bad_rating'
+            WHEN epoch IS NULL THEN 'bad_time' ELSE 'ok' END AS reason,
+       count(*) AS lines
+FROM f GROUP BY 1"""
