@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import field, is_blank, jvm_split, parse_int, parse_long, parse_once
 from tessera.operators.aggregate import mean_by_key_int, value_runs, expand_runs
-from tessera.operators.joins import join_hot_keys
+from tessera.operators.joins import hot_keys, join_hot_keys
 from tessera.operators.partitioning import modulo_partition, partition_by_key, partition_profile
 from tessera.operators.ranking import global_rank, top_n
 from tessera.session import work_dir
@@ -162,9 +162,13 @@ def payments_with_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     A heavy payer holds a large share of the payment rows; the join splits
     such keys over several tasks (see :func:`join_hot_keys`).
     """
-    payments = valid_payments(spark, tables_dir)
+    lines = _payment_lines(spark, tables_dir)
+    payments = payment_records(lines)
+    # Hot users are found on a 1% sample of the raw lines, so only the
+    # sample is parsed for the decision.
+    hot = hot_keys(payment_records(lines.sample(fraction=0.01, seed=7)), "user_id", sample_fraction=1.0)
     members = member_records(read_lines(spark, table_path(tables_dir, "member_lines")))
-    joined = join_hot_keys(payments, members.withColumnRenamed("id", "user_id"), "user_id")
+    joined = join_hot_keys(payments, members.withColumnRenamed("id", "user_id"), "user_id", keys=hot)
     return joined.select("order_id", "user_id", "payment", "product_id", "name", "gender", "age")
 
 
