@@ -123,3 +123,21 @@ def test_reduce_by_key_with_python_function(spark):
     df = spark.createDataFrame(rows, "k long, v long").repartition(4)
     got = {r.k: r.v for r in reduce_by_key_with(df, "k", "v", lambda a, b: a * b, "bigint").collect()}
     assert got == {1: (2 * 3 * 4) ** 3, 2: 125, 3: -1}
+
+
+def test_key_by_keys_values_and_map_values(spark):
+    from tessera.operators.keyed import key_by, keys, map_values, values
+    df = spark.createDataFrame([("Hadoop", 5), ("Spark", 2), ("Hadoop", 7)], "word string, n int")
+    pairs = key_by(df, F.upper("word"))
+    assert sorted(r.key for r in keys(pairs).collect()) == ["HADOOP", "HADOOP", "SPARK"]
+    assert sorted(tuple(r) for r in values(pairs).collect()) == [("Hadoop", 5), ("Hadoop", 7), ("Spark", 2)]
+    doubled = map_values(pairs, lambda v: v["n"] * 2)
+    assert sorted((r.key, r.value) for r in doubled.collect()) == [("HADOOP", 10), ("HADOOP", 14), ("SPARK", 4)]
+
+
+def test_reduce_all(spark):
+    from tessera.operators.keyed import reduce_all
+    df = spark.createDataFrame([(v,) for v in [1, 2, 3, 4, 5]], "v int").repartition(3)
+    assert reduce_all(df, "v", "product").first()[0] == 120.0
+    assert reduce_all(df, "v", "sum").first()[0] == 15
+    assert reduce_all(df.limit(0), "v", "max").first()[0] is None
