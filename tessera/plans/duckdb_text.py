@@ -1,6 +1,6 @@
 """DuckDB SQL fragments with the text semantics of :mod:`tessera.functions.text`.
 
-Used to write reference SQL for the jobs, so their results can be checked
+Used to write DuckDB SQL giving the jobs' results, so they can be checked
 by a second, independent engine.
 """
 

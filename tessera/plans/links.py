@@ -55,7 +55,7 @@ def link_page_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85,
     return page_rank(vertices, edges.select("src", "dst"), damping=damping, tol=tol)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------- the same results in DuckDB SQL, for tests
 
 
 _VERTICES = f"""{MEMBER_RECORDS},

@@ -40,7 +40,7 @@ def error_log_line_count(spark: SparkSession, tables_dir: str, text: str = "ERRO
                     F.count(F.lit(1)).alias("all_lines"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------- the same results in DuckDB SQL, for tests
 
 
 LOG_WORD_COUNT_SQL = f"""WITH {LOG_WORDS} SELECT word, count(*) AS count FROM log_words GROUP BY word"""

@@ -45,7 +45,7 @@ def fixed_vocab_counts(spark: SparkSession, tables_dir: str,
     return counted.select("topic", "partition", "offset", "counts")
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------- the same results in DuckDB SQL, for tests
 
 
 HOURLY_ERROR_COUNTS_SQL = f"""SELECT topic, {window_start(utc('timestamp'), 3600)} AS hour_start, count(*) AS messages,

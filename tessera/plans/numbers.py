@@ -83,7 +83,7 @@ def publish_number_messages(spark: SparkSession, tables_dir: str, topic: str = "
                             folder=None if broker_options else work_dir(spark, "published-messages"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------- the same results in DuckDB SQL, for tests
 
 
 NUMBER_MAX_MIN_SQL = f"""WITH {COUNTED_NUMBERS}

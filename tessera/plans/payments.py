@@ -183,7 +183,7 @@ def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.coalesce("ratings", F.lit(0)).alias("ratings"), "mean_rating")
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------- the same results in DuckDB SQL, for tests
 
 
 sql_split, sql_int, sql_long, sql_blank = sqlx.jvm_split, sqlx.parse_int, sqlx.parse_long, sqlx.is_blank

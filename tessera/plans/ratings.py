@@ -190,7 +190,7 @@ def title_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select(F.col("position").cast("int").alias("position"), "character")
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------- the same results in DuckDB SQL, for tests
 
 
 RATING_RECORDS_CLEAN_SQL = f"""WITH {VALID_RATINGS}

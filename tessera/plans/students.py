@@ -81,7 +81,7 @@ def student_report_lines(spark: SparkSession, tables_dir: str, emit: bool = True
     return lines
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------- the same results in DuckDB SQL, for tests
 
 
 STUDENT_CELLS_READ_SQL = f"""WITH {STUDENT_ROWS} SELECT row_key, name, gender, age FROM student_rows"""

@@ -100,7 +100,7 @@ def text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_texts(model, texts.filter(F.col("text").isNotNull() & F.col("label").isNull()))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------- the same results in DuckDB SQL, for tests
 
 
 TEXT_TOKENS_SQL = f"SELECT id, {sql_tokens('text')} AS tokens FROM labelled_texts"
