@@ -9,7 +9,7 @@ from tessera.plans import flowers, texts
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, as a signed integer."""
+    """MurmurHash3 x86 32-bit in plain Python, as a signed integer."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
 
     def rotl(x, r):
