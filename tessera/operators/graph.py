@@ -85,11 +85,15 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     written = spark.read.parquet(f"{root}/rank-0")
     base = 1.0 - damping
 
+    zero = ids.select("id", F.lit(0.0).alias("_c"))
+
     def step(ranks: DataFrame) -> DataFrame:
+        # Every vertex gets a zero contribution as well, so one aggregation
+        # both sums the incoming rank and keeps vertices without in-edges.
         contrib = (weights.join(ranks.withColumnRenamed("id", "src"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("w") * F.col("rank")).alias("_in")))
-        return (ids.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-                .select("id", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
+                   .select(F.col("dst").alias("id"), (F.col("w") * F.col("rank")).alias("_c")))
+        summed = contrib.unionByName(zero).groupBy("id").agg(F.sum("_c").alias("_in"))
+        return summed.select("id", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"))
 
     done = 0
     while done < max_rounds:
