@@ -66,3 +66,19 @@ def test_cells_round_trip_newest_version_wins(spark):
     cells = old.unionByName(newer).unionByName(other)
     got = sorted(map(repr, (tuple(r) for r in cells_to_rows(cells, "info", ["name", "gender", "age"]).collect())))
     assert got == sorted(map(repr, [("1", "Ann", "F", "31"), ("2", "Bo", None, " 21"), ("3", None, None, None)]))
+
+
+def test_member_cells_become_the_newest_versions(spark, scratch):
+    from tessera.plans.members import members_to_cells
+    # Made-up member lines and stored cells for the test.
+    spark.createDataFrame([("7:Ann:F:30",), ("7:Ann:F:31",), ("8:Bo::22",), ("bad",), ("9:Cy:M",)], "line string") \
+        .write.parquet(f"{scratch}/member_lines.parquet")
+    old = spark.createDataFrame([("7", "info", "name", 1, bytearray(b"Old")), ("7", "info", "age", 1, bytearray(b"1"))],
+                                "row_key string, family string, qualifier string, ts bigint, value binary")
+    table = f"{scratch}/cells"
+    old.write.parquet(table)
+    written = members_to_cells(spark, scratch, cell_table=table)
+    assert written.count() == 9
+    rows = {r.row_key: (r.name, r.age) for r in cells_to_rows(spark.read.parquet(table), "info", ["name", "age"]).collect()}
+    assert rows["7"][0] == "Ann" and rows["7"][1] in ("30", "31") and rows["8"] == ("Bo", "22")
+    assert spark.read.parquet(table).count() == 11
