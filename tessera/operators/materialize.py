@@ -34,3 +34,22 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
         yield df
     finally:
         df.unpersist()
+
+
+def newest_partition(df: DataFrame, column: str) -> int | None:
+    """The largest integer ``column=<n>`` folder value among ``df``'s input files.
+
+    Read from the file listing the scan already holds, so no job runs and no
+    row is read.  ``None`` when there is no such folder.
+    """
+    found = None
+    prefix = f"{column}="
+    for path in df.inputFiles():
+        for part in path.split("/"):
+            if part.startswith(prefix):
+                try:
+                    value = int(part[len(prefix):])
+                except ValueError:
+                    continue
+                found = value if found is None else max(found, value)
+    return found

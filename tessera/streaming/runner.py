@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.operators.materialize import newest_partition
+
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -100,7 +102,7 @@ def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
 def last_batch(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows of the newest ``batch_id`` folder (a complete-mode result)."""
     batches = spark.read.parquet(out_dir)
-    newest = batches.agg(F.max("batch_id")).first()[0]
+    newest = newest_partition(batches, "batch_id")
     return batches.filter(F.col("batch_id") == newest).drop("batch_id")
 
 
