@@ -82,3 +82,13 @@ def test_member_cells_become_the_newest_versions(spark, scratch):
     rows = {r.row_key: (r.name, r.age) for r in cells_to_rows(spark.read.parquet(table), "info", ["name", "age"]).collect()}
     assert rows["7"][0] == "Ann" and rows["7"][1] in ("30", "31") and rows["8"] == ("Bo", "22")
     assert spark.read.parquet(table).count() == 11
+
+
+def test_read_json_lines_with_declared_schema(spark, scratch):
+    from tessera.sources.files import read_json_lines
+    path = os.path.join(scratch, "people.json")
+    # Made-up people for the test.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"name": "Ann", "age": 30, "hobby": "chess"}\n{"name": "Bo", "city": "x"}\n')
+    got = sorted(map(repr, (tuple(r) for r in read_json_lines(spark, path, "name string, age int, hobby string").collect())))
+    assert got == sorted(map(repr, [("Ann", 30, "chess"), ("Bo", None, None)]))
