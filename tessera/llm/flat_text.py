@@ -196,3 +196,21 @@ def measure_texts(df: DataFrame, keep: list[str], text: str, fields: T.StructTyp
                                                  names=schema.names)
 
     return df.select(*keep, df[text].cast("string").alias("_text")).mapInArrow(run, schema)
+
+
+def filter_texts(docs: DataFrame, text: str, wanted: Callable[[Texts], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, unchanged, for whose texts ``wanted`` gives true."""
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, texts in slices(batch.column(place).cast(pa.large_string())):
+                yield batch.slice(low, high - low).filter(pa.array(wanted(texts), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def lists(values: np.ndarray, owner: np.ndarray, count: int, kind: pa.DataType) -> pa.Array:
+    """One list per owner 0 to ``count - 1``; ``owner`` is ascending."""
+    ends = np.searchsorted(owner, np.arange(count + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
