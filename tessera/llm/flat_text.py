@@ -160,6 +160,13 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - before, counts)
 
 
+def order_within(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Indices that sort by ``owner``, then by ``values``; owners are numbered from 0."""
+    order = np.argsort(values)
+    narrow = np.uint16 if not len(owner) or owner.max() < 1 << 16 else np.int64
+    return order[np.argsort(owner[order].astype(narrow), kind="stable")]
+
+
 def slices(column: pa.Array) -> Iterator[tuple[int, int, Texts]]:
     """Cut a string column into row ranges of about ``SLICE_BYTES``; null reads as empty."""
     if isinstance(column, pa.ChunkedArray):

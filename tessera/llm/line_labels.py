@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.flat_text import (
-    NON_BLANK, Texts, Words, filter_texts, gram_hashes, measure_texts, ranges, span_hashes,
+    NON_BLANK, Texts, Words, filter_texts, gram_hashes, measure_texts, order_within, ranges, span_hashes,
 )
 from tessera.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def _before(flags: np.ndarray) -> np.ndarray:
 
 def _repeated(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each value of an ascending owner: is it an owner's second or later one, and is it met twice at all."""
-    order = np.lexsort((values, owner))
+    order = order_within(values, owner)
     same = np.r_[False, (values[order][1:] == values[order][:-1]) & (owner[order][1:] == owner[order][:-1])]
     later, several = np.zeros(len(values), bool), np.zeros(len(values), bool)
     later[order] = same

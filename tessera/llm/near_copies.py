@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.flat_text import NON_BLANK, Texts, gram_hashes, measure_texts, mix, ranges, slices
+from tessera.llm.flat_text import NON_BLANK, Texts, gram_hashes, measure_texts, mix, order_within, ranges, slices
 from tessera.llm.linking import similar_components
 from tessera.operators.materialize import materialize
 from tessera.sources.tables import read_table
@@ -45,9 +45,7 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
         whole = [gram_hashes(hashes[words.bounds[i]:words.bounds[i + 1]], int(counts[i]))[0] for i in short]
         shingles = np.concatenate([shingles, np.array(whole, dtype=np.uint64) + counts[short].astype(np.uint64)])
         owner = np.concatenate([owner, short])
-    order = np.argsort(shingles)
-    narrow = np.uint16 if len(texts) < 1 << 16 else np.int64
-    order = order[np.argsort(owner[order].astype(narrow), kind="stable")]
+    order = order_within(shingles, owner)
     shingles, owner = shingles[order], owner[order]
     new = np.ones(len(shingles), dtype=bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
