@@ -52,15 +52,19 @@ class Texts:
         return len(self.bounds) - 1
 
     def words(self, word_bytes: np.ndarray) -> Words:
-        """The maximal runs of ``word_bytes``, never crossing from one text to the next."""
+        """The maximal runs of ``word_bytes``, never crossing from one text to the next.
+
+        With several non-zero kinds of bytes in the table, a run has one kind.
+        """
         if not len(self.data):
             none = np.zeros(0, dtype=np.int64)
             return Words(self, none, none, np.zeros(len(self) + 1, dtype=np.int64))
-        inside = word_bytes[self.data]
-        first = inside.copy()
-        first[1:] &= ~inside[:-1]
-        last = inside.copy()
-        last[:-1] &= ~inside[1:]
+        kinds = word_bytes[self.data]
+        inside = kinds != 0
+        change = kinds[1:] != kinds[:-1]
+        first, last = inside.copy(), inside.copy()
+        first[1:] &= change
+        last[:-1] &= change
         cuts = self.bounds[self.bounds < len(self.data)]
         first[cuts] = inside[cuts]
         cuts = cuts[cuts > 0] - 1
