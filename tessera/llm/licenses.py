@@ -18,7 +18,6 @@ from tessera.operators.materialize import materialize
 from tessera.sources.tables import read_table
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 #: Opening words of common notices, by the label they give.
@@ -35,7 +34,7 @@ SHARE = 0.8
 
 def lower_words(text: Column) -> Column:
     """The words of a text, A-Z folded."""
-    return F.regexp_extract_all(F.translate(text, CAPITALS, SMALL), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(F.translate(text, CAPITALS, SMALL), BETWEEN), "")
 
 
 def phrase_places(docs: DataFrame, keep: list[str], phrases: dict[str, str] = PHRASES) -> DataFrame:
@@ -46,7 +45,7 @@ def phrase_places(docs: DataFrame, keep: list[str], phrases: dict[str, str] = PH
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # Only texts that show a phrase at all are cut into an array of words.
     shown = "|".join(BETWEEN.join(phrase.split()) for phrase in phrases)
-    words = docs.select(*keep, F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
+    words = docs.select(*keep, F.size(F.array_remove(F.split(text, BETWEEN), "")).cast("long").alias("n_words"),
                         F.when(text.rlike(f"(?i){shown}"), lower_words(text)).alias("_words"))
 
     def starts(phrase: str, label: str) -> Column:
