@@ -170,6 +170,16 @@ def near_copy_components(docs: DataFrame, shingle_words: int = 5, percent: int =
             .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
 
+def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each component, all columns unchanged; rows that repeat its id and text count once."""
+    own = [f"_{k}" for k in range(len(docs.columns))]
+    doc_id, text = own[docs.columns.index("doc_id")], own[docs.columns.index("text")]
+    dropped = near_copy_components(docs, shingle_words, percent).where("NOT kept").select("doc_id", "text_hash").distinct()
+    rows = docs.toDF(*own)
+    same = F.col(doc_id).eqNullSafe(dropped["doc_id"]) & (F.xxhash64(text) == dropped["text_hash"])
+    return rows.join(dropped.hint("shuffle_hash"), same, "left_anti").toDF(*docs.columns)
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-copy components of all documents, on sets of two-word shingles."""
     docs = read_table(spark, tables_dir, "documents")
