@@ -95,14 +95,12 @@ def read_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
             held.extend(piece)
 
     while True:
-        end, searched = -1, 0
-        while end < 0:
-            before = len(held)
-            fill(before + 1 if searched else 1)
-            end = held.find(RECORD_END.encode(), max(0, searched - 3))
+        searched = 0
+        while (end := held.find(RECORD_END.encode(), max(0, searched - 3))) < 0:
             searched = len(held)
-            if end < 0 and len(held) == before:
-                if held.strip():
+            fill(searched + 1)
+            if len(held) == searched:
+                if held:
                     raise ValueError(f"incomplete record at position {position}")
                 return
         lines = held[:end].decode("utf-8").split(END)
