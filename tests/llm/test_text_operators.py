@@ -169,7 +169,7 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
 def test_license_phrases_and_notices(spark):
     docs = spark.createDataFrame([(1, "x CC-BY y\nLicensed under the Apache License, Version 2.0."), (2, None), (3, "all rights, reserved cc by cc by")], "doc_id long, text string")
     places = {r.doc_id: [tuple(p) for p in r.places] for r in licenses.phrase_places(docs, ["doc_id"]).collect()}
-    assert places == {1: [(1, "cc-by")], 2: [], 3: [(4, "cc-by"), (6, "cc-by"), (0, "reserved")]}
+    assert places == {1: [(1, "cc-by")], 2: [], 3: [(3, "cc-by"), (5, "cc-by"), (0, "reserved")]}
     assert [(r.doc_id, r.line, r.label) for r in licenses.notice_blocks(docs, ["doc_id"]).collect()] == [(1, 1, "apache")]
 
 
