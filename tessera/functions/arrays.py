@@ -29,13 +29,14 @@ def range_sum(start: Column, end: Column, fn: Callable[[Column], Column]) -> Col
 
 
 def inclusive_range(start: Column, end: Column, step: int = 1) -> Column:
-    """``start to end by step``: both ends included (empty when ``start > end``)."""
-    return F.when(start <= end, F.sequence(start, end, F.lit(step))).otherwise(F.array().cast("array<int>"))
+    """``start to end by step``: both ends included; empty when the step leads away from ``end``."""
+    ahead = start <= end if step > 0 else start >= end
+    return F.when(ahead, F.sequence(start, end, F.lit(step))).otherwise(F.array().cast("array<int>"))
 
 
-def exclusive_range(start: Column, end: Column) -> Column:
-    """``start until end``: the end excluded."""
-    return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array().cast("array<int>"))
+def exclusive_range(start: Column, end: Column, step: int = 1) -> Column:
+    """``start until end by step``: the end excluded."""
+    return inclusive_range(start, end - 1 if step > 0 else end + 1, step)
 
 
 def head(arr: Column) -> Column:

@@ -42,3 +42,10 @@ def test_edits_and_maps(spark):
                   map_values_where(F.col("m"), lambda v: v.rlike("^[0-9]+$")).alias("num")).first()
     assert (r.h, r.t, r.pre, r.app) == (3, [1, 2], [0, 3, 1, 2], [3, 1, 2, 9])
     assert r.up == {"a": "1", "b": "y"} and r.ins == {"a": "1", "b": "x", "c": "z"} and r.num == {"a": "1"}
+
+
+def test_ranges_with_steps(spark):
+    row = spark.range(1).select(
+        inclusive_range(F.lit(10), F.lit(1), -3).alias("down"), exclusive_range(F.lit(1), F.lit(5), 2).alias("odd"),
+        exclusive_range(F.lit(3), F.lit(1), -1).alias("back"), inclusive_range(F.lit(1), F.lit(5), -1).alias("none")).first()
+    assert tuple(row) == ([10, 7, 4, 1], [1, 3], [3, 2], [])
