@@ -6,13 +6,17 @@ group.  Instead a few rounds compare each item with one pivot only and join
 what is alike; afterwards only pairs that still lie in different components
 are compared.  No pair that shares enough keys is left out: a pair within one
 component could not change the result.
+
+Postings may carry traits of their nodes, such as a size or a sketch.  They
+are compared within the joins, so that pairs which cannot be alike are never
+written or counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -20,19 +24,25 @@ from tessera.operators.materialize import materialize
 
 
 def similar_components(postings: DataFrame, confirm: Callable[[DataFrame], DataFrame],
-                       shared_keys: int = 1, pivot_rounds: int = 2) -> DataFrame:
+                       shared_keys: int = 1, pivot_rounds: int = 2,
+                       may_link: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Columns ``node`` and ``component`` for all nodes that are linked with another one.
 
-    ``postings`` has a ``key`` and a ``node`` column without repeated rows.
+    ``postings`` has a ``key`` and a ``node`` column without repeated rows, and
+    a column ``traits`` if ``may_link`` is given: it gets the traits of two
+    nodes and must be true for all that are linked.
     ``confirm`` gets pairs ``a``, ``b`` and returns those that are linked.
     Pairs with fewer than ``shared_keys`` common keys are not linked.
     """
-    members = postings.select("key", "node", F.col("node").alias("component"))
+    if may_link is None:
+        postings, may_link = postings.withColumn("traits", F.lit(0)), lambda one, other: F.lit(True)
+    members = postings.withColumn("component", F.col("node"))
     links, components = None, None
     for turn in range(pivot_rounds + 1):
         if components is not None:
             members = materialize(_undecided(postings, components), "postings")
-        pairs = _pivot_pairs(members, shared_keys, turn) if turn < pivot_rounds else _open_pairs(members, shared_keys)
+        pairs = (_pivot_pairs(members, shared_keys, may_link, turn) if turn < pivot_rounds
+                 else _open_pairs(members, shared_keys, may_link))
         found = materialize(confirm(pairs).select("a", "b"), "links")
         links = found if links is None else links.unionByName(found)
         components = connected_components(links, "a", "b")
@@ -42,26 +52,28 @@ def similar_components(postings: DataFrame, confirm: Callable[[DataFrame], DataF
 def _undecided(postings: DataFrame, components: DataFrame) -> DataFrame:
     """Postings with their nodes' components, without keys whose nodes are all in one."""
     members = (postings.join(components, "node", "left")
-               .select("key", "node", F.coalesce("component", "node").alias("component")))
+               .select("key", "node", "traits", F.coalesce("component", "node").alias("component")))
     mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return members.join(mixed.where("low != high").select("key"), "key")
 
 
-def _pivot_pairs(members: DataFrame, shared_keys: int, turn: int) -> DataFrame:
+def _pivot_pairs(members: DataFrame, shared_keys: int, may_link: Callable[[Column, Column], Column], turn: int) -> DataFrame:
     """For each node the pivot of another component that it shares most keys with.
 
     The first turn takes each key's smallest node, so that copies meet the same
     pivot under all their keys; later turns take different ones.
     """
     order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
-    pivots = (members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("p"))
-              .select("key", F.col("p.node").alias("pivot"), F.col("p.component").alias("other")))
+    pivots = (members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "component", "traits")).alias("p"))
+              .select("key", F.col("p.node").alias("pivot"), F.col("p.component").alias("other"),
+                      F.col("p.traits").alias("other_traits")))
     counts = (members.join(pivots, "key").where("component != other")
+              .where(may_link(F.col("traits"), F.col("other_traits")))
               .groupBy("node", "pivot").count().where(F.col("count") >= shared_keys))
     return counts.groupBy(F.col("node").alias("b")).agg(F.max(F.struct("count", "pivot"))["pivot"].alias("a"))
 
 
-def _open_pairs(members: DataFrame, shared_keys: int) -> DataFrame:
+def _open_pairs(members: DataFrame, shared_keys: int, may_link: Callable[[Column, Column], Column]) -> DataFrame:
     """All pairs of nodes in different components that share enough keys.
 
     Under each key the largest component is only on one side of the join.
@@ -69,9 +81,10 @@ def _open_pairs(members: DataFrame, shared_keys: int) -> DataFrame:
     sizes = members.groupBy("key", "component").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     sided = members.join(largest, "key")
-    left = sided.where("component != largest").select("key", F.col("node").alias("x"), F.col("component").alias("cx"))
-    right = sided.select("key", F.col("node").alias("y"), F.col("component").alias("cy"),
+    left = sided.where("component != largest").select("key", F.col("node").alias("x"), F.col("component").alias("cx"),
+                                                    F.col("traits").alias("tx"))
+    right = sided.select("key", F.col("node").alias("y"), F.col("component").alias("cy"), F.col("traits").alias("ty"),
                          (F.col("component") == F.col("largest")).alias("main"))
-    return (left.join(right, "key").where("cx != cy AND (main OR x < y)")
+    return (left.join(right, "key").where("cx != cy AND (main OR x < y)").where(may_link(F.col("tx"), F.col("ty")))
             .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
             .count().where(F.col("count") >= shared_keys).select("a", "b"))

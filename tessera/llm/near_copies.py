@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,15 +86,15 @@ def _describe(size: int):
 
 def _postings(sets: DataFrame) -> DataFrame:
     """Each set under the rarest of its coordinate values; values of one set alone take places but no rows."""
-    values = sets.select("node", F.posexplode("signature").alias("at", "value"))
-    keys = values.select("node", (F.shiftleft(F.col("value").cast("long"), 6) + F.col("at")).alias("key"))
+    values = sets.select("node", "n_shingles", F.posexplode("signature").alias("at", "value"))
+    keys = values.select("node", "n_shingles", (F.shiftleft(F.col("value").cast("long"), 6) + F.col("at")).alias("key"))
     common = keys.groupBy("key").count().where("count > 1")
     places = COORDINATES - LEAST_MATCHES + SHARED_KEYS
-    ranked = keys.join(common, "key").groupBy("node").agg(
+    ranked = keys.join(common, "key").groupBy("node", "n_shingles").agg(
         F.sort_array(F.collect_list(F.struct("count", "key"))).alias("keys"))
     left = F.greatest(F.lit(0), F.lit(places - COORDINATES) + F.size("keys"))
-    return ranked.select("node", F.explode(F.slice("keys", F.lit(1), left)).alias("k")).select(
-        F.col("k.key").alias("key"), "node")
+    return ranked.select("node", "n_shingles", F.explode(F.slice("keys", F.lit(1), left)).alias("k")).select(
+        F.col("k.key").alias("key"), "node", F.col("n_shingles").alias("traits"))
 
 
 def _share_at_least(size: int, percent: int):
@@ -143,12 +143,9 @@ def near_copy_components(docs: DataFrame, shingle_words: int = 5, percent: int =
         .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        sized = sets.select("node", "n_shingles", "text_hash", "first_doc")
-        left = sized.select(F.col("node").alias("a"), F.col("n_shingles").alias("size_a"))
-        right = sized.select(F.col("node").alias("b"), F.col("n_shingles").alias("size_b"))
-        pairs = materialize(pairs.join(left, "a").join(right, "b").where(
-            F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b"), "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sized, "node")
+        chosen = sets.select("node", "text_hash", "first_doc")
+        pairs = materialize(pairs.select("a", "b"), "pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(chosen, "node")
         texts = materialize(
             docs.join(wanted.select("node", "text_hash", F.col("first_doc").alias("id")),
                       F.col("id").eqNullSafe(docs["doc_id"]) & (wanted["text_hash"] == docs["text_hash"]))
@@ -158,8 +155,12 @@ def near_copy_components(docs: DataFrame, shingle_words: int = 5, percent: int =
         return both.select("a", "b", "text_a", "text_b").mapInArrow(
             _share_at_least(shingle_words, percent), "a long, b long")
 
+    def sizes_allow(one: Column, other: Column) -> Column:
+        return F.least(one, other) * 100 >= F.greatest(one, other) * percent
+
     # Sets of three shingles or fewer can only reach four fifths by being equal.
-    components = similar_components(materialize(_postings(sets.where("n_shingles > 3")), "postings"), confirm, SHARED_KEYS)
+    components = similar_components(materialize(_postings(sets.where("n_shingles > 3")), "postings"), confirm, SHARED_KEYS,
+                                    may_link=sizes_allow)
     named = sets.join(components, "node", "left").select(
         *same, "first_doc", F.coalesce("component", "node").alias("component"))
     lowest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
