@@ -70,31 +70,45 @@ def number_copies(df: DataFrame, cols: list[str], out: str = "copy", chunk: int
     return spread.select(*cols, F.explode(F.sequence(first, last)).alias(out))
 
 
+#: Keys whose partial results one task holds at a time.
+PARTIAL_KEYS = 100_000
+
+
 def reduce_by_key_with(df: DataFrame, key: str, value: str, reduce, value_type: str) -> DataFrame:
     """Reduce each key's values with a Python function ``reduce(a, b)``.
 
-    The reduction runs in two steps like a map-side combine: every task
-    folds its own Arrow batches per key (``mapInPandas``), and only those
-    partial results are shuffled by key and folded again
-    (``applyInPandas``).  ``reduce`` must be associative.  Built-in
-    aggregates are faster; this is the route for reductions they lack.
+    The reduction runs in two steps like a map-side combine: every task folds
+    its rows per key, and only those partial results are shuffled by key and
+    folded again.  A task passes its results on whenever it holds
+    ``PARTIAL_KEYS`` keys, so its memory is bounded.  ``reduce`` must be
+    associative and commutative; it gets plain Python values, so large
+    integers stay exact beside nulls.  Built-in aggregates are faster; this is
+    the route for reductions they lack.
     """
     import functools
 
-    import pandas as pd
-
-    def fold(values):
-        return functools.reduce(reduce, values)
+    import pyarrow as pa
 
     def partial(batches):
-        for part in batches:
-            if len(part):
-                grouped = part.groupby(key, sort=False, dropna=False)[value].agg(lambda s: fold(list(s)))
-                yield grouped.reset_index()
-
-    def final(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key: [group[key].iloc[0]], value: [fold(list(group[value]))]})
-
-    schema = f"{key} {dict(df.dtypes)[key]}, {value} {value_type}"
-    partials = df.select(key, value).mapInPandas(partial, schema)
-    return partials.groupBy(key).applyInPandas(final, schema)
+        totals, schema = {}, None
+        for batch in batches:
+            schema = batch.schema
+            for k, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                totals[k] = reduce(totals[k], v) if k in totals else v
+            if len(totals) >= PARTIAL_KEYS:
+                yield pa.RecordBatch.from_arrays(_columns(totals, schema), schema=schema)
+                totals = {}
+        if totals:
+            yield pa.RecordBatch.from_arrays(_columns(totals, schema), schema=schema)
+
+    def _columns(totals, schema):
+        return [pa.array(list(totals), schema.field(0).type), pa.array(list(totals.values()), schema.field(1).type)]
+
+    def final(group: pa.Table) -> pa.Table:
+        total = functools.reduce(reduce, group.column(1).to_pylist())
+        return pa.Table.from_arrays([group.column(0).slice(0, 1), pa.array([total], group.schema.field(1).type)],
+                                    schema=group.schema)
+
+    schema = f"`{key}` {dict(df.dtypes)[key]}, `{value}` {value_type}"
+    partials = df.select(key, F.col(value).cast(value_type).alias(value)).mapInArrow(partial, schema)
+    return partials.groupBy(key).applyInArrow(final, schema)

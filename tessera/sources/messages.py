@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ def publish_messages(messages: DataFrame, broker_options: dict[str, str] | None
 
     With ``broker_options`` the rows go to Kafka (one message per row).
     Otherwise they are appended to ``folder`` as a Parquet "folder topic",
-    split by topic; a rerun appends them again, like a producer would.
+    split by publication and topic; a rerun appends them again, like a
+    producer would, and returns its own rows only.
     """
     rows = messages.select("topic", "key", "value")
     if broker_options:
@@ -36,5 +39,8 @@ def publish_messages(messages: DataFrame, broker_options: dict[str, str] | None
         return rows
     if folder is None:
         raise ValueError("either broker_options or folder is needed")
-    rows.write.mode("append").partitionBy("topic").parquet(folder)
-    return messages.sparkSession.read.parquet(folder).select("topic", "key", "value")
+    publication = uuid.uuid4().hex
+    rows.withColumn("publication", F.lit(publication)).write.mode("append").partitionBy(
+        "publication", "topic").parquet(folder)
+    published = messages.sparkSession.read.schema("key string, value string, publication string, topic string")
+    return published.parquet(folder).where(F.col("publication") == publication).select("topic", "key", "value")

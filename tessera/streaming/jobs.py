@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tessera.functions.json_lines import classify_json
+from tessera.functions.json_lines import classify_json_lines
 from tessera.functions.text import parse_int, space_words
 from tessera.operators.aggregate import cogroup
 from tessera.session import work_dir
@@ -132,7 +132,7 @@ def running_word_count(spark: SparkSession, folder: str, work: str | None = None
 def young_hobby_counts(spark: SparkSession, folder: str, max_age: int = 25, work: str | None = None) -> DataFrame:
     """People younger than ``max_age`` per hobby since the start of a JSON file stream."""
     work = _work(spark, work, "young-hobby-counts")
-    people = (text_file_stream(spark, folder).select(classify_json(F.col("line")).alias("p"))
+    people = (classify_json_lines(text_file_stream(spark, folder), "line").select("p")
               .filter(F.col("p.kind") == "object")
               .select(F.col("p.hobby").alias("hobby"), F.col("p.age").alias("age")))
     int32_age = F.col("age").between(-(1 << 31), (1 << 31) - 1)

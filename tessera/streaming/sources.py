@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tessera.sources.messages import MESSAGE_SCHEMA, read_kafka
 
 
-def text_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+def text_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of text files arriving in ``folder``: ``file`` (the file name) and ``line``.
 
     Files already present at the first start are read too, oldest first;
-    ``files_per_batch`` bounds how many files one micro-batch takes.  Only
+    ``files_per_batch`` bounds how many files one micro-batch takes (all that
+    have arrived by default).  Only
     LF ends a line, so a carriage return before it stays part of the line.
     """
     reader = spark.readStream.schema("value string").option("lineSep", "\n")

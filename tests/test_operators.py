@@ -141,3 +141,18 @@ def test_reduce_all(spark):
     assert reduce_all(df, "v", "product").first()[0] == 120.0
     assert reduce_all(df, "v", "sum").first()[0] == 15
     assert reduce_all(df.limit(0), "v", "max").first()[0] is None
+
+
+def test_reduce_by_key_keeps_large_keys_apart_beside_null(spark):
+    from tessera.operators.aggregate import reduce_by_key_with
+    rows = [(None, 1), (2**53, 2), (2**53 + 1, 3), (2**53, 4), (None, 5)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint").repartition(3)
+    got = {r.k: r.v for r in reduce_by_key_with(df, "k", "v", lambda a, b: a + b, "bigint").collect()}
+    assert got == {None: 6, 2**53: 6, 2**53 + 1: 3}
+
+
+def test_publishing_again_returns_only_its_own_rows(spark, scratch):
+    from tessera.sources.messages import publish_messages
+    df = spark.createDataFrame([("007", None, "a")], "topic string, key string, value string")
+    for _ in range(2):
+        assert [tuple(r) for r in publish_messages(df, folder=f"{scratch}/topics").collect()] == [("007", None, "a")]

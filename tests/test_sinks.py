@@ -17,10 +17,9 @@ def test_people_csv_round_trip_keeps_odd_names(spark, scratch):
              '{"name": "Łucja", "age": null}', '{"name": "", "age": 5}', '{"age": 1}', "[1]"]
     df = spark.createDataFrame([(x,) for x in lines], "value string")
     out = os.path.join(scratch, "csv")
-    # CSV keeps no difference between an empty and a missing field: an empty
-    # name reads back as null.
+    # Without a declared mark for empty fields, an empty name reads back as null.
     written = sorted(map(repr, (tuple(r) for r in people_to_csv(df, out).collect())))
-    assert written == sorted(map(repr, [("O'Brien, Jr.", 41), ('say "hi"', -3), ("Łucja", None), (None, 5),
+    assert written == sorted(map(repr, [("O'Brien, Jr.", 41), ('say "hi"', -3), ("Łucja", None), ("", 5),
                                          (None, 1)]))
     back = sorted(map(repr, (tuple(r) for r in read_csv_untyped(spark, out).collect())))
     assert back == sorted(map(repr, [("O'Brien, Jr.", "41"), ('say "hi"', "-3"), ("Łucja", None), (None, "5"),
