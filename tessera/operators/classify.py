@@ -76,9 +76,15 @@ def indexed_classifier(rows: DataFrame, features: list[str], label: str, classif
 
 
 def logistic_coefficients(spark, lr_model, label_names: list[str]) -> DataFrame:
-    """Coefficients and intercept per class of a fitted logistic regression."""
+    """Coefficients and intercept per class of a fitted logistic regression.
+
+    A model of two classes has parameters for the second one only; the first
+    one's are zero, so that differences between classes are log-odds.
+    """
     matrix = lr_model.coefficientMatrix.toArray()
     intercepts = lr_model.interceptVector.toArray()
+    if len(intercepts) == 1 and len(label_names) == 2:
+        matrix, intercepts = [[0.0] * matrix.shape[1], matrix[0]], [0.0, intercepts[0]]
     names = label_names if len(label_names) == len(intercepts) else [str(i) for i in range(len(intercepts))]
     rows = [(names[i], float(intercepts[i]), [float(x) for x in matrix[i]]) for i in range(len(intercepts))]
     return spark.createDataFrame(rows, "class string, intercept double, coefficients array<double>")

@@ -102,3 +102,22 @@ def tree_run(spark: SparkSession, tables_dir: str) -> ClassifierRun:
 def flower_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = tree_run(spark, tables_dir)
     return run.predictions.select("line", "species", "predicted_species", "probability")
+
+
+def model_figures(model: str, run: ClassifierRun) -> list[tuple]:
+    """``(model, figure, species, feature, value)`` rows: quality on the test part, then fitted parameters."""
+    rows = [(model, "test_lines", None, None, float(run.predictions.count())),
+            (model, "accuracy", None, None, run.metrics["accuracy"]),
+            (model, "weighted_f1", None, None, run.metrics["f1"])]
+    # One row per species, so this is small whatever the input.
+    for c in run.coefficients.collect() if run.coefficients is not None else []:
+        rows.append((model, "intercept", c["class"], None, c.intercept))
+        rows += [(model, "coefficient", c["class"], i, x) for i, x in enumerate(c.coefficients)]
+    return rows
+
+
+def flower_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well both classifiers predict the test part, and the parameters of the elastic net."""
+    rows = (model_figures("elastic_net", elastic_net_run(spark, tables_dir))
+            + model_figures("tree", tree_run(spark, tables_dir)))
+    return spark.createDataFrame(rows, "model string, figure string, species string, feature int, value double")

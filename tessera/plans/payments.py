@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tessera.functions.arrays import exclusive_range, head, inclusive_range, tail
 from tessera.functions.text import field, is_blank, jvm_split, parse_int, parse_long, parse_once
-from tessera.operators.aggregate import mean_by_key_int, value_runs, expand_runs
+from tessera.operators.aggregate import expand_runs, mean_by_key_int, reduce_by_key_with, sorted_values, value_runs
 from tessera.operators.joins import hot_keys, join_hot_keys
 from tessera.operators.partitioning import modulo_partition, partition_by_key, partition_profile
 from tessera.operators.ranking import global_rank, top_n
@@ -95,6 +98,66 @@ def user_payment_folds(spark: SparkSession, tables_dir: str, seed: int = 10) ->
         (alternating + sign_seed).alias("fold_right"))
 
 
+def order_array_slices(spark: SparkSession, tables_dir: str, before: int = 1, after: int = 4) -> DataFrame:
+    """Per user, edits of the sorted payment list and every second of its positions.
+
+    ``prepended`` has ``before`` put in front, ``extended`` also ``after`` at the end.
+    """
+    lists = sorted_values(valid_payments(spark, tables_dir), ["user_id"], "payment", "payments")
+    payments, n = F.col("payments"), F.size("payments")
+    prepended = F.array_prepend(payments, F.lit(before))
+    return lists.select(
+        "user_id", head(payments).alias("head"), tail(payments).alias("tail"), prepended.alias("prepended"),
+        F.array_append(prepended, F.lit(after)).alias("extended"),
+        exclusive_range(F.lit(1), n, 2).alias("range_exclusive"),
+        inclusive_range(F.lit(1), n, 2).alias("range_inclusive"))
+
+
+#: Size classes of payments: name, smallest and largest payment.
+SIZE_CLASSES = (("small", 0, 49), ("medium", 50, 199), ("large", 200, 9999))
+
+
+def payment_case_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid payment with its size class and the number of payments in that class."""
+    label = F.lit("other")
+    for name, low, high in SIZE_CLASSES:
+        label = F.when(F.col("payment").between(low, high), name).otherwise(label)
+    labelled = valid_payments(spark, tables_dir).withColumn("size_class", label)
+    # One row per class, so the broadcast never grows.
+    counts = labelled.groupBy("size_class").agg(F.count(F.lit(1)).alias("class_payments"))
+    return labelled.join(F.broadcast(counts), "size_class").select(
+        "order_id", "user_id", "payment", "product_id", "size_class", "class_payments")
+
+
+@F.pandas_udf(T.LongType())
+def plus_ten(payment: pd.Series) -> pd.Series:
+    return payment + 10
+
+
+def _wider(one: dict, other: dict) -> dict:
+    return {"total": one["total"] + other["total"], "high": max(one["high"], other["high"]),
+            "low": min(one["low"], other["low"])}
+
+
+def user_udf_scores(spark: SparkSession, tables_dir: str, score=plus_ten, reduce=_wider) -> DataFrame:
+    """Payments scored by a user function and reduced per user by another one.
+
+    ``agrees`` tells whether built-in functions give the same figures, which
+    they do for the default functions.
+    """
+    payments = valid_payments(spark, tables_dir).select("user_id", F.col("payment").cast("bigint").alias("payment"))
+    scored = payments.select("user_id", score("payment").alias("s"))
+    figures = scored.select("user_id", F.struct(F.col("s").alias("total"), F.col("s").alias("high"),
+                                                F.col("s").alias("low")).alias("figures"))
+    reduced = reduce_by_key_with(figures, "user_id", "figures", reduce, "struct<total:bigint,high:bigint,low:bigint>")
+    plain = F.col("payment") + 10
+    builtin = payments.groupBy("user_id").agg(
+        F.struct(F.sum(plain).alias("total"), F.max(plain).alias("high"), F.min(plain).alias("low")).alias("builtin"))
+    return reduced.join(builtin, "user_id").select(
+        "user_id", F.col("figures.total").alias("total_score"), F.col("figures.high").alias("max_score"),
+        F.col("figures.low").alias("min_score"), (F.col("figures") == F.col("builtin")).alias("agrees"))
+
+
 def top_payment_values(lines: DataFrame) -> DataFrame:
     """Payments of the lines the top-n report counts.
 
@@ -203,6 +266,22 @@ USER_MEAN_PAYMENT_INT_SQL = f"""WITH {PAYMENT_FIELDS},
 s AS (SELECT user_id, sum(payment)::BIGINT AS total, count(*) AS n FROM valid_payments GROUP BY user_id)
 SELECT user_id, (CASE WHEN total >= 0 THEN total // n ELSE -((-total) // n) END)::BIGINT AS mean_payment FROM s"""
 
+ORDER_ARRAY_SLICES_SQL = f"""WITH {PAYMENT_FIELDS},
+l AS (SELECT user_id, list(payment ORDER BY payment) AS p FROM valid_payments GROUP BY user_id)
+SELECT user_id, p[1] AS head, p[2:] AS tail, list_prepend(1, p) AS prepended,
+       list_append(list_prepend(1, p), 4) AS extended, range(1, len(p), 2)::INT[] AS range_exclusive,
+       range(1, len(p) + 1, 2)::INT[] AS range_inclusive FROM l"""
+
+PAYMENT_CASE_LABELS_SQL = f"""WITH {PAYMENT_FIELDS},
+c AS (SELECT order_id, user_id, payment, product_id,
+             CASE WHEN payment BETWEEN 0 AND 49 THEN 'small' WHEN payment BETWEEN 50 AND 199 THEN 'medium'
+                  WHEN payment BETWEEN 200 AND 9999 THEN 'large' ELSE 'other' END AS size_class FROM valid_payments)
+SELECT *, count(*) OVER (PARTITION BY size_class) AS class_payments FROM c"""
+
+USER_UDF_SCORES_SQL = f"""WITH {PAYMENT_FIELDS}
+SELECT user_id, sum(payment + 10)::BIGINT AS total_score, max(payment::BIGINT + 10) AS max_score,
+       min(payment::BIGINT + 10) AS min_score, true AS agrees FROM valid_payments GROUP BY user_id"""
+
 USER_PAYMENT_FOLDS_SQL = f"""WITH {PAYMENT_FIELDS},
 l AS (SELECT user_id, list(payment ORDER BY payment) AS payments FROM valid_payments GROUP BY user_id)
 SELECT user_id, payments,

@@ -7,10 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import parse_int
+from tessera.functions.arrays import map_values_where
+from tessera.functions.text import is_blank, parse_int
 from tessera.operators.materialize import materialize
-from tessera.sources.cells import cells_to_rows, row_maps
-from tessera.sources.tables import read_table
+from tessera.sources.cells import cell_text, cells_to_rows, row_maps
+from tessera.sources.files import read_lines
+from tessera.sources.records import member_fields
+from tessera.sources.tables import read_table, table_path
 from tessera.plans.duckdb_text import STUDENT_ROWS
 
 log = logging.getLogger(__name__)
@@ -58,6 +61,36 @@ def member_attribute_maps(spark: SparkSession, tables_dir: str, min_age: int = 1
                        F.when(age >= min_age, age).alias("adult_age"))
 
 
+def latest_attributes(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per member id the newest value of every attribute, from member lines and then ``info`` cells.
+
+    ``members`` holds ``line, id, name, gender, age_text``.  Lines are written
+    in their text order, cells after them by time; a later write replaces an
+    earlier one.  ``filled`` leaves out values that are empty or blank.
+    """
+    fields = F.array(*[F.struct(F.lit(k).alias("key"), F.col(c).alias("text"))
+                       for k, c in (("name", "name"), ("gender", "gender"), ("age", "age_text"))])
+    first = members.select(F.col("id").cast("string").alias("row_key"), F.explode(fields).alias("w"), "line").select(
+        "row_key", "w.*", F.struct(F.lit(0).alias("turn"), F.lit(0).cast("bigint").alias("ts"), "line").alias("place"))
+    later = cells.where("family = 'info'").select(
+        "row_key", F.col("qualifier").alias("key"), cell_text(F.col("value")).alias("text"),
+        F.struct(F.lit(1).alias("turn"), "ts", F.lit("").alias("line")).alias("place"))
+    newest = first.unionByName(later).where("key IS NOT NULL").groupBy("row_key", "key").agg(
+        F.max_by("text", "place").alias("text"), F.min("place.turn").alias("turn"))
+    maps = newest.groupBy("row_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "text"))).alias("attributes"), F.min("turn").alias("turn"))
+    return maps.where("turn = 0").select(
+        F.col("row_key").cast("bigint").alias("id"), "attributes",
+        map_values_where(F.col("attributes"), lambda v: ~is_blank(v)).alias("filled"))
+
+
+def member_map_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attributes of every member, student cells overruling the member lines."""
+    members = member_fields(read_lines(spark, table_path(tables_dir, "member_lines")))
+    counted = members.where((F.col("n_fields") == 4) & F.col("id").isNotNull())
+    return latest_attributes(counted, _cells(spark, tables_dir))
+
+
 def report_line(row_key, name, gender, age):
     """``Row id: K, Student name: N, gender: G and age: A``; nulls print as ``null``."""
     def text(c):

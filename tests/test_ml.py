@@ -114,3 +114,12 @@ def test_species_index_order(spark, tables):
     ordered = sorted(rows, key=lambda r: (-r.rows, r.species))
     assert [r.species for r in rows] == [r.species for r in ordered]
     assert [r.label_index for r in rows] == [float(i) for i in range(len(rows))]
+
+
+def test_flower_report_has_quality_and_parameters(spark, tables):
+    rows = {(r.model, r.figure, r.species, r.feature): r.value for r in flowers.flower_model_report(spark, tables).collect()}
+    assert rows["elastic_net", "accuracy", None, None] >= 0.75 and rows["tree", "accuracy", None, None] >= 0.85
+    species = {k[2] for k in rows if k[1] == "intercept"}
+    assert len(species) >= 2
+    assert {k[2:] for k in rows if k[1] == "coefficient"} == {(s, i) for s in species for i in range(4)}
+    assert any(v for k, v in rows.items() if k[1] == "coefficient")

@@ -156,3 +156,18 @@ def test_publishing_again_returns_only_its_own_rows(spark, scratch):
     df = spark.createDataFrame([("007", None, "a")], "topic string, key string, value string")
     for _ in range(2):
         assert [tuple(r) for r in publish_messages(df, folder=f"{scratch}/topics").collect()] == [("007", None, "a")]
+
+
+def test_latest_attributes_follow_the_order_of_writes(spark):
+    from tessera.plans.students import latest_attributes
+    # Made-up members and cells for the test.
+    members = spark.createDataFrame(
+        [("7:Ann:F:30", 7, "Ann", "F", "30"), ("7:Bea:F: 31", 7, "Bea", "F", " 31"), ("8:Cy::4", 8, "Cy", "", "4")],
+        "line string, id bigint, name string, gender string, age_text string")
+    cells = spark.createDataFrame(
+        [("7", "info", "name", 2, b"Dee"), ("7", "info", "name", 1, b"Eve"), ("7", "info", "gender", 1, b" "),
+         ("8", "score", "math", 1, b"5"), ("9", "info", "name", 1, b"Flo"), ("08", "info", "name", 1, b"Gil")],
+        "row_key string, family string, qualifier string, ts bigint, value binary")
+    got = {r.id: (r.attributes, r.filled) for r in latest_attributes(members, cells).collect()}
+    assert got == {7: ({"name": "Dee", "gender": " ", "age": " 31"}, {"name": "Dee", "age": " 31"}),
+                   8: ({"name": "Cy", "gender": "", "age": "4"}, {"name": "Cy", "age": "4"})}
