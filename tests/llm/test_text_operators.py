@@ -192,3 +192,24 @@ def test_tables_with_odd_rows_run(spark, data_root):
     rows = secrets.document_secrets(spark, folder).collect()
     assert len(rows) == table.count() and all(r.n_hex in texts[r.doc_id] for r in rows)
     assert any(r.base_sha256 == hashlib.sha256(b"").hexdigest() for r in rows)
+
+
+def test_alike_lines_meet_under_a_band():
+    pick = random.Random(8)
+    lines = []
+    for size in [60, 120, 340, 900] * 150:
+        one = "".join(pick.choice("abcdefghij klmnopqrst") for _ in range(size))
+        other = one[:size - pick.randrange(size // 5)] + "é" * pick.randrange(2)
+        one_set, other_set = ({t[i:i + 8] for i in range(len(t) - 7)} for t in (one, other))
+        if 10 * len(one_set & other_set) >= 8 * len(one_set | other_set):
+            lines += [one.encode(), other.encode()]
+    ends = np.cumsum([len(line) + 1 for line in lines]) - 1
+    keys, sketch = line_dedup.signatures(np.frombuffer(b"\n".join(lines), np.uint8), np.r_[0, ends[:-1] + 1], ends)
+    assert len(lines) > 800
+    assert np.mean((keys[::2] == keys[1::2]).any(axis=1)) > 0.99
+
+    def filled(words):
+        return np.bitwise_count((words | words >> np.uint64(1)) & np.uint64(line_dedup.LOWER_BITS)).astype(int).sum(axis=1)
+
+    apart, either = filled(sketch[::2] ^ sketch[1::2]), filled(sketch[::2] | sketch[1::2])
+    assert np.mean(100 * apart <= 21 * either + 500) > 0.99
