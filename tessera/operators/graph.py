@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import join_hot_keys
+from tessera.operators.joins import hot_keys, join_hot_keys
 from tessera.session import work_dir
 
 log = logging.getLogger(__name__)
@@ -42,8 +42,9 @@ def triplets(edges: DataFrame, vertices: DataFrame, attribute: str) -> DataFrame
     """
     src_attr = vertices.select(F.col("id").alias("src"), F.col(attribute).alias(f"src_{attribute}"))
     dst_attr = vertices.select(F.col("id").alias("dst"), F.col(attribute).alias(f"dst_{attribute}"))
-    with_src = join_hot_keys(edges, src_attr, "src", how="left")
-    return join_hot_keys(with_src, dst_attr, "dst", how="left")
+    # Both samples are taken of the plain edges, so neither runs a join again.
+    with_src = join_hot_keys(edges, src_attr, "src", how="left", keys=hot_keys(edges, "src"))
+    return join_hot_keys(with_src, dst_attr, "dst", how="left", keys=hot_keys(edges, "dst"))
 
 
 def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     the largest change since the previous write, relative to the new rank,
     is aggregated from the two written tables; iteration stops when it
     falls below ``tol`` (the change over several rounds bounds the change of
-    the last one).
+    the last one).  Raises an error if that takes more than ``max_rounds``.
     """
     spark = vertices.sparkSession
     root = work_dir(spark, job)
@@ -108,5 +109,5 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         delta = compared.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
         if delta is None or delta < tol:
             log.info("page rank converged after %d rounds (change %s)", done, delta)
-            break
-    return written
+            return written
+    raise RuntimeError(f"page rank still changes by {delta} after {done} rounds")

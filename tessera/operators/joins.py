@@ -25,13 +25,15 @@ def hot_keys(df: DataFrame, key: str, sample_fraction: float = 0.01, min_share:
 
 
 def join_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                  keys: list | None = None, buckets: int = 16, seed: int = 11) -> DataFrame:
+                  keys: list | None = None, buckets: int | None = None, seed: int = 11) -> DataFrame:
     """Join ``big`` to ``small`` on ``key``, spreading hot keys over ``buckets`` tasks.
 
     Rows of ``big`` with a hot key get a salt in ``[0, buckets)`` from a hash
     of their row id (stable when a task is rerun over the same split); the
     matching rows of ``small`` are copied once per salt value, so every pair
-    is produced exactly once and no task holds a whole hot key.  Other keys
+    is produced exactly once and no task holds a whole hot key.  By default
+    there are as many buckets as shuffle partitions, so a hot key is spread as
+    widely as the rest of the data.  Other keys
     join with salt 0 and are left to the adaptive planner (broadcast when
     ``small`` is small, sort-merge with skew splitting otherwise).  Supports
     ``inner`` and ``left`` joins with ``big`` on the left.
@@ -42,6 +44,7 @@ def join_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "inner"
         keys = hot_keys(big, key)
     if not keys:
         return big.join(small, key, how)
+    buckets = buckets or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(keys)
     salted_big = big.withColumn(
         "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(seed)),
