@@ -85,6 +85,14 @@ def test_repeated_lines_keep_the_first(docs):
     assert {r.doc_id for r in line_dedup.dedup_lines(docs).select("doc_id").collect()} == {1, 4, 5, None, 7, 8, 9, 10}
 
 
+def test_short_lines_and_text_without_blanks_are_deduplicated(spark):
+    long_line = "琥珀色の玄武岩が入り江の小島に並んでいる"
+    docs = spark.createDataFrame([(1, f"Fin.\n{long_line}\nAll rights reserved.\n\n木"), (2, f"{made_up(50, 9)}\nfin.\nAll rights reserved."),
+                                  (3, f"木\n{long_line}\nFin."), (4, "Fin\n森")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.dedup_lines(docs).collect()} == {
+        1: f"Fin.\n{long_line}\nAll rights reserved.\n\n木", 2: made_up(50, 9), 4: "Fin\n森"}
+
+
 def test_contamination_counts_hit_words(spark):
     passage = made_up(9, 20)
     docs = spark.createDataFrame([(1, made_up(10, 30) + " " + passage.upper() + " " + made_up(11, 30)), (2, made_up(12, 50)), (3, None),
