@@ -93,6 +93,14 @@ def test_short_lines_and_text_without_blanks_are_deduplicated(spark):
         1: f"Fin.\n{long_line}\nAll rights reserved.\n\n木", 2: made_up(50, 9), 4: "Fin\n森"}
 
 
+def test_short_lines_with_one_changed_character_are_alike(spark):
+    lines = [f"{a} {made_up(60 + k, 7)}" for k, a in enumerate(WORDS)]
+    changed = [line[:30] + "#" + line[31:] for line in lines]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(changed))], "doc_id long, text string")
+    assert max(map(len, lines)) < 79
+    assert [tuple(r) for r in line_dedup.dedup_lines(docs).collect()] == [(1, "\n".join(lines))]
+
+
 def test_contamination_counts_hit_words(spark):
     passage = made_up(9, 20)
     docs = spark.createDataFrame([(1, made_up(10, 30) + " " + passage.upper() + " " + made_up(11, 30)), (2, made_up(12, 50)), (3, None),
@@ -205,10 +213,10 @@ def test_tables_with_odd_rows_run(spark, data_root):
 def test_alike_lines_meet_under_a_band():
     pick = random.Random(8)
     lines = []
-    for size in [60, 120, 340, 900] * 150:
+    for size in [30, 60, 120, 340, 900] * 150:
         one = "".join(pick.choice("abcdefghij klmnopqrst") for _ in range(size))
         other = one[:size - pick.randrange(size // 5)] + "é" * pick.randrange(2)
-        one_set, other_set = ({t[i:i + 8] for i in range(len(t) - 7)} for t in (one, other))
+        one_set, other_set = ({t[i:i + 5] for i in range(len(t) - 4)} for t in (one, other))
         if 10 * len(one_set & other_set) >= 8 * len(one_set | other_set):
             lines += [one.encode(), other.encode()]
     ends = np.cumsum([len(line) + 1 for line in lines]) - 1
