@@ -1,10 +1,11 @@
 """License statements in documents: fixed phrases, and text blocks that contain a known notice.
 
-A notice is a set of words.  A block (one line) contains it when it holds at
-least the asked share of these words.  The notice's words are ordered by how
-many documents have them; a block that contains enough of them must hold one
-of the rarest few, so only such blocks are compared.  All steps are column
-functions and joins.
+A notice is a set of words.  A block contains it when it holds at least the
+asked share of these words; of short statements such as "MIT License" it must
+hold every word.  A block is a line, or a run of words that may cross lines, so
+that wrapped notices are found.  The notice's words are ordered by how many
+documents have them; a text that contains enough of them must hold one of the
+rarest few, so only such texts are compared.  All steps are column functions.
 """
 
 from __future__ import annotations
@@ -29,7 +30,14 @@ NOTICES = {
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mpl": "this source code form is subject to the terms of the mozilla public license",
 }
+#: Short statements with their labels; all words must stand together.
+STATEMENTS = {
+    "apache license": "apache", "apache 2 0": "apache", "bsd license": "bsd", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd",
+    "cc by nc": "cc-by-nc", "gnu gpl": "gpl", "mit license": "mit", "mozilla public license": "mpl",
+}
 SHARE = 0.8
+#: A notice may be spread over a run of this many times its own words.
+ROOM = 2
 
 
 def lower_words(text: Column) -> Column:
@@ -64,35 +72,55 @@ def phrase_places(docs: DataFrame, keep: list[str], phrases: dict[str, str] = PH
     return words.select(*keep, "n_words", F.coalesce(found, F.array().cast("array<struct<start:bigint,label:string>>")).alias("places"))
 
 
-def notice_blocks(docs: DataFrame, keep: list[str], notices: dict[str, str] = NOTICES, share: float = SHARE) -> DataFrame:
-    """Every line that contains a notice: columns ``keep``, ``line`` (from 0), ``label`` and ``contained``.
+def notice_blocks(docs: DataFrame, keep: list[str], notices: dict[str, str] = NOTICES, share: float = SHARE,
+                  statements: dict[str, str] = STATEMENTS) -> DataFrame:
+    """Every place that contains a notice: columns ``keep``, ``line`` (from 0), ``label`` and ``contained``.
 
-    ``contained`` is the share of the notice's distinct words in the line,
-    ``share`` or more.  The notices' words become part of the plan, so there
-    should be thousands of them at most.
+    ``line`` is where the block begins, and ``contained`` the share of the
+    notice's distinct words in it, ``share`` or more.  A wrapped notice that is
+    still contained without its first line is found from the next one too.
+    ``statements`` count only as a whole.  The notices' words become part of the plan, so there should be
+    thousands of them at most.
     """
-    spark = docs.sparkSession
-    notices = {label: sorted(set(text.lower().split())) for label, text in notices.items()}
-    vocabulary = F.array(*map(F.lit, sorted({w for own in notices.values() for w in own})))
+    templates = [(label, text.lower().split(), False) for label, text in notices.items()]
+    templates += [(label, text.lower().split(), True) for text, label in statements.items()]
+    vocabulary = F.array(*map(F.lit, sorted({w for _, words, _ in templates for w in words})))
     met = docs.select(F.explode(F.array_intersect(lower_words(F.col("text")), vocabulary)).alias("word"))
     documents = {word: count for word, count in met.groupBy("word").count().collect()}
-    rare, tokens = set(), []
-    for label, own in notices.items():
-        own.sort(key=lambda word: (documents.get(word, 0), word))
-        needed = ceil(share * len(own))
+    rare, known = set(), []
+    for label, words, whole in templates:
+        own = sorted(set(words), key=lambda word: (documents.get(word, 0), word))
+        needed = len(own) if whole else ceil(share * len(own))
         rare.update(own[:len(own) - needed + 1])
-        tokens += [(label, word, len(own), needed) for word in own]
-    table = spark.createDataFrame(tokens, "label string, word string, size int, needed int")
-    first_words = F.array(*map(F.lit, sorted(rare)))
+        known.append(F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, own)).alias("own"), F.lit(needed).alias("needed"),
+                              F.lit(len(words) * (1 if whole else ROOM)).alias("run"), F.lit(whole).alias("whole")))
     shown = r"(?i)(?<!\w)(" + "|".join(sorted(rare)) + r")(?!\w)"
-    lines = (docs.where(F.col("text").rlike(shown.replace(r"\w", "[0-9a-z]")))
-             .select(*keep, F.posexplode(F.split("text", "\n")).alias("line", "block"))
-             .select(*keep, "line", F.array_distinct(lower_words(F.col("block"))).alias("words"))
-             .where(F.arrays_overlap("words", first_words)))
-    return (lines.select(*keep, "line", F.size("words").alias("length"), F.explode("words").alias("word"))
-            .join(table, "word").where("length >= needed")
-            .groupBy(*keep, "line", "label", "size", "needed").agg(F.count("*").alias("common"))
-            .where("common >= needed").select(*keep, "line", "label", (F.col("common") / F.col("size")).alias("contained")))
+
+    def common(words: Column, notice: Column) -> Column:
+        return F.size(F.array_intersect(words, notice["own"]))
+
+    # Each inline() keeps the arrays it makes from being computed again for every use.
+    possible = (docs.where(F.col("text").rlike(shown.replace(r"\w", "[0-9a-z]")))
+                .select(*keep, F.inline(F.array(F.struct("text", F.array_intersect(lower_words(F.col("text")), vocabulary).alias("held")))))
+                .select(*keep, "text", F.filter(F.array(*known), lambda n: common(F.col("held"), n) >= n["needed"]).alias("notices"))
+                .where(F.size("notices") > 0))
+    by_line = F.transform(F.split("text", "\n"), lower_words)
+    cut = possible.select(*keep, "notices", F.inline(F.array(F.struct(by_line.alias("lines")))))
+    numbers = F.flatten(F.transform("lines", lambda words, at: F.array_repeat(at, F.size(words))))
+    cut = cut.select(*keep, "notices", F.inline(F.array(F.struct("lines", F.flatten("lines").alias("words"), numbers.alias("numbers")))))
+    notice = F.col("notice")
+
+    def block(line: Column, words: Column) -> Column:
+        return F.struct(line.alias("line"), common(words, notice).alias("common"))
+
+    runs = F.transform("words", lambda word, at: F.when(
+        F.array_contains(notice["own"], word), block(F.get("numbers", at), F.slice("words", at + 1, notice["run"]))))
+    lines = F.transform("lines", lambda words, at: block(at, words))
+    blocks = F.when(notice["whole"], runs).otherwise(F.concat(runs, lines))
+    return (cut.select(*keep, "lines", "words", "numbers", F.explode("notices").alias("notice"))
+            .select(*keep, "notice", F.explode(F.filter(blocks, lambda b: b["common"] >= notice["needed"])).alias("block"))
+            .groupBy(*keep, "block.line", "notice.label")
+            .agg(F.max(F.col("block.common") / F.size("notice.own")).alias("contained")))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

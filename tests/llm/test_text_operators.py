@@ -189,6 +189,16 @@ def test_license_phrases_and_notices(spark):
     assert [(r.doc_id, r.line, r.label) for r in licenses.notice_blocks(docs, ["doc_id"]).collect()] == [(1, 1, "apache")]
 
 
+def test_short_and_wrapped_license_notices(spark):
+    wrapped = ("Redistribution and use in source and binary forms, with or without\n"
+               "modification, are permitted provided that the following conditions are met:")
+    narrow = "x\n" + "\n".join("# Permission is hereby granted, free of charge, to any person obtaining a copy of this software".split())
+    docs = spark.createDataFrame([(1, "a b\nReleased under the MIT License."), (2, wrapped), (3, narrow), (4, "mit einer anderen License"),
+                                  (5, None)], "doc_id long, text string")
+    found = {(r.doc_id, r.line, r.label) for r in licenses.notice_blocks(docs, ["doc_id"]).collect() if r.contained == 1}
+    assert found == {(1, 1, "mit"), (2, 0, "bsd"), (3, 2, "mit")}
+
+
 def test_secret_places_and_owners(spark):
     # Invented values in the shape of credentials.
     live, copied = "zq81mfw0ptk47vhs20dlx93b", "example0key1example2key3"
