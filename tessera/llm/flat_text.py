@@ -40,6 +40,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 NON_BLANK = byte_class(" \t\n\v\f\r")
 #: Digits, letters and all characters beyond ASCII.
 ALPHANUMERIC = byte_class("".join(c for c in map(chr, range(128)) if not c.isalnum()))
+#: Every byte with A-Z folded to a-z.
+FOLDED = np.arange(256, dtype=np.uint8)
+FOLDED[65:91] = FOLDED[97:123]
 
 
 class Texts:
@@ -89,6 +92,21 @@ class Words:
         """For every word the number of its text."""
         return np.repeat(np.arange(len(self.texts)), self.counts())
 
+    def strings(self, lower: bool = False) -> pa.Array:
+        """The words themselves; ``lower`` folds A-Z to a-z."""
+        data = self.texts.data[ranges(self.starts, self.ends - self.starts)]
+        if lower:
+            data = FOLDED[data]
+        offsets = np.zeros(len(self) + 1, dtype=np.int64)
+        np.cumsum(self.ends - self.starts, out=offsets[1:])
+        return pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(self), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+    def codes(self, lower: bool = False) -> tuple[np.ndarray, pa.Array]:
+        """A number for each word, equal exactly for equal words, and the distinct words by number."""
+        coded = self.strings(lower).dictionary_encode()
+        return coded.indices.to_numpy().astype(np.int64), coded.dictionary
+
     def hashes(self, lower: bool = True) -> np.ndarray:
         """A 64-bit hash of each word, the same in every process; ``lower`` folds A-Z to a-z."""
         return span_hashes(self.texts.data, self.starts, self.ends, lower)
