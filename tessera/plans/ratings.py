@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import code_points, is_blank
 from tessera.operators.aggregate import cogroup, sorted_values
+from tessera.operators.keyed import key_by, values
 from tessera.operators.ranking import global_rank
+from tessera.operators.recommend import recommend
 from tessera.session import work_dir
 from tessera.sources.files import read_lines, render_fields, write_text
 from tessera.sources.records import counted_ratings, movie_records, rating_fields, valid_rating
@@ -175,6 +177,18 @@ def user_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sorted_values(valid_ratings(spark, tables_dir), ["user_id"], "movie_id", "movie_ids")
 
 
+def latest_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's current rating of each movie: the newest record, the higher rating of equally new ones."""
+    records = key_by(valid_ratings(spark, tables_dir), F.struct("user_id", "movie_id"))
+    newest = records.groupBy("key").agg(F.max_by("value", F.struct("value.ts", "value.rating")).alias("value"))
+    return values(newest)
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str, count: int = 5) -> DataFrame:
+    """The movies that each user has not rated and would probably rate highest, learned from all ratings."""
+    return recommend(valid_ratings(spark, tables_dir), "user_id", "movie_id", "rating", count)
+
+
 def movie_rating_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per movie id on either side: all its titles and all its ratings, sorted."""
     movies = movie_records(_movies(spark, tables_dir)).select("movie_id", "title")
@@ -223,6 +237,10 @@ FROM banded JOIN bands USING (band) GROUP BY band, band_order"""
 USER_RATED_MOVIES_SQL = f"""WITH {VALID_RATINGS}
 SELECT user_id, list(movie_id ORDER BY movie_id) AS movie_ids FROM valid_ratings GROUP BY user_id"""
 
+LATEST_USER_RATINGS_SQL = f"""WITH {VALID_RATINGS}
+SELECT user_id, movie_id, rating, make_timestamp(epoch * 1000000) AS ts FROM valid_ratings
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY epoch DESC, rating DESC) = 1"""
+
 MOVIE_RATING_COGROUP_SQL = f"""WITH {COUNTED_RATINGS}, {COUNTED_MOVIES},
 t AS (SELECT movie_id, list(title ORDER BY title) AS titles FROM counted_movies GROUP BY movie_id),
 r AS (SELECT movie_id, list(rating ORDER BY rating) AS ratings FROM counted_ratings GROUP BY movie_id)

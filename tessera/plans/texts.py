@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import whitespace_tokens
+from tessera.operators.expand import expand_rows
 from tessera.operators.features import bucket_counts, tfidf
 from tessera.sources.tables import read_table
 from tessera.plans.duckdb_text import whitespace_tokens as sql_tokens
@@ -33,6 +36,35 @@ def text_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _texts(spark, tables_dir).select("id", whitespace_tokens(F.col("text")).alias("tokens"))
 
 
+def split_at_white_space(text: str) -> list[str]:
+    """Tokens of a lower-cased text, cut at each single white-space character; some may be empty."""
+    return re.split("[ \\t\\n\\r\\f\\v]", text)
+
+
+def search_index(texts: DataFrame, split: Callable[[str], Iterable[str]] = split_at_white_space) -> DataFrame:
+    """Inverted index of ``id, text`` rows: ``term, id`` and the ascending ``positions`` from 1 of the term in the text.
+
+    ``split`` gets a lower-cased text and returns its tokens; an empty token
+    takes a position and is not indexed.  A text without tokens, or a null one, has no
+    rows.  Each text is indexed where it is read, so the index needs no shuffle.
+    """
+
+    def places(text: str | None) -> Iterator[tuple[str, list[int]]]:
+        found: dict[str, list[int]] = {}
+        for position, term in enumerate(split(text) if text is not None else (), 1):
+            if term:
+                found.setdefault(term, []).append(position)
+        return iter(found.items())
+
+    lowered = texts.select("id", F.lower("text").alias("text"))
+    return expand_rows(lowered, ["id"], "text", places, "term string, positions array<int>").select("term", "id", "positions")
+
+
+def text_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word of the labelled texts, the texts that contain it and where."""
+    return search_index(_texts(spark, tables_dir))
+
+
 def hashed_term_counts(spark: SparkSession, tables_dir: str, num_features: int = 1000) -> DataFrame:
     """Token counts per text in ``num_features`` hashed buckets."""
     return bucket_counts(_tokenized(spark, tables_dir), "id", "tokens", num_features)
@@ -105,6 +137,11 @@ def text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TEXT_TOKENS_SQL = f"SELECT id, {sql_tokens('text')} AS tokens FROM labelled_texts"
 
+TEXT_SEARCH_INDEX_SQL = f"""WITH words AS (
+  SELECT id, unnest(t) AS term, generate_subscripts(t, 1) AS position
+  FROM (SELECT id, {sql_tokens('text')} AS t FROM labelled_texts WHERE text IS NOT NULL))
+SELECT term, id, list(position::INTEGER ORDER BY position) AS positions FROM words WHERE term <> '' GROUP BY term, id"""
+
 TOP_TERMS_VOCABULARY_SQL = f"""WITH terms AS (
   SELECT id, unnest({sql_tokens('text')}) AS term FROM labelled_texts WHERE text IS NOT NULL),
 stats AS (SELECT term, count(*) AS total_count, count(DISTINCT id) AS doc_freq FROM terms GROUP BY term)

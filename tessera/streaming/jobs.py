@@ -19,6 +19,8 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -403,6 +405,26 @@ def message_archive_sink(spark: SparkSession, source: str, archive: str | None =
     return spark.read.parquet(archive).select("topic", "day", "partition", "offset", "timestamp", "key", "value")
 
 
+def score_message_stream(spark: SparkSession, source: str, model_dir: str, topics: list[str] | None = None,
+                         broker: str | None = None, work: str | None = None) -> DataFrame:
+    """Score each message once with the text classifier stored in ``model_dir``.
+
+    The pipeline is read when the query starts, so a newer model takes effect at
+    the next start.  Scores are appended to a table under ``work``; progress is
+    kept beside it, and a later call with the same ``work`` scores only what
+    has arrived since.  Every row depends on its message alone.  A null value
+    counts as an empty text.
+    """
+    work = _work(spark, work, "message-scores")
+    messages = message_stream(spark, source, topics or LOG_TOPICS, files_per_batch=None, broker=broker)
+    texts = messages.select("topic", "partition", "offset", F.coalesce("value", F.lit("")).alias("text"))
+    scored = PipelineModel.load(model_dir).transform(texts)
+    probability = vector_to_array("probability")[1]
+    rows = scored.select("topic", "partition", "offset", probability.alias("probability")).withColumn(
+        "prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
+    return run_append(rows, f"{work}/scores", f"{work}/checkpoint")
+
+
 # ------------------------------------------------------ two-stream batches
 
 def _tagged_pair(spark: SparkSession, source: str, left: str, right: str) -> DataFrame:

@@ -123,3 +123,16 @@ def test_flower_report_has_quality_and_parameters(spark, tables):
     assert len(species) >= 2
     assert {k[2:] for k in rows if k[1] == "coefficient"} == {(s, i) for s in species for i in range(4)}
     assert any(v for k, v in rows.items() if k[1] == "coefficient")
+
+
+def test_search_index_positions_and_own_splitter(spark):
+    from tessera.plans.texts import search_index
+
+    texts = ["b a  B\ta", "", None, " ", "Straße x\nx", "one " * 5000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got = {(r.term, r.id): r.positions for r in search_index(rows).collect()}
+    assert got == {("b", 0): [1, 4], ("a", 0): [2, 5], ("straße", 4): [1], ("x", 4): [2, 3],
+                   ("one", 5): list(range(1, 5001))}
+    pairs = {(r.term, r.id): r.positions for r in search_index(
+        rows.limit(1), lambda text: [text[i:i + 2].strip() for i in range(0, len(text), 2)]).collect()}
+    assert pairs == {("b", 0): [1, 3], ("a", 0): [2, 4]}

@@ -162,3 +162,30 @@ def test_output_modes_on_late_data(spark, scratch):
     complete = emitted("complete")
     last = max(b for b, _, _ in complete)
     assert sorted((m, n) for b, m, n in complete if b == last) == [(0, 3), (10, 1), (30, 3)]
+
+
+def test_stored_classifier_scores_every_message_once(spark, tables, scratch):
+    from tessera.plans.texts import fit_text_classifier, score_texts
+    from tessera.sources.tables import read_table
+    from tessera.streaming.jobs import score_message_stream
+
+    texts = read_table(spark, tables, "labelled_texts")
+    model = fit_text_classifier(texts)
+    model.write().save(f"{scratch}/model")
+    training = texts.where("text is not null and label is not null")
+    right = score_texts(model, training).join(training, "id").selectExpr("avg(cast(prediction = label as int))").first()[0]
+    assert right >= 0.8
+    messages = read_table(spark, tables, "messages")
+    first, rest = messages.where("offset % 3 = 0"), messages.where("offset % 3 > 0")
+    first.write.parquet(f"{scratch}/topic/a")
+    source = f"{scratch}/topic/*"
+    scored = score_message_stream(spark, source, f"{scratch}/model", work=f"{scratch}/parts").count()
+    logs = messages.where("topic in ('app-log', 'web-log')")
+    assert scored == logs.where("offset % 3 = 0").count()
+    # More messages arrive; the same work folder takes up where the first run ended.
+    rest.repartition(3).write.parquet(f"{scratch}/topic/b")
+    parts = score_message_stream(spark, source, f"{scratch}/model", work=f"{scratch}/parts")
+    whole = score_message_stream(spark, source, f"{scratch}/model", work=f"{scratch}/whole")
+    assert parts.count() == logs.count()
+    assert parts.exceptAll(whole).count() == whole.exceptAll(parts).count() == 0
+    assert whole.where("prediction <> cast(probability > 0.5 as double) or probability not between 0 and 1").count() == 0
