@@ -9,7 +9,7 @@ compared word by word.  Many places of many texts are searched in step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from tessera.llm.flat_text import (
     ALPHANUMERIC, Texts, gram_hashes, lists, measure_texts, ranges, slices,
 )
 from tessera.operators.materialize import materialize
+from tessera.session import share
 from tessera.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -122,11 +123,14 @@ def _blocks(benchmark: DataFrame, window: int) -> Iterator[tuple[list[Patterns],
     yield build_patterns(pa.array(texts, pa.string()), window), names
 
 
-def _measure(shared):
+def _measure(shared: Callable[[], tuple[list[Patterns], list[str]]]):
     """Word count, hit words and items of each text, for one block of the benchmark."""
+    block = []
 
     def measure(texts: Texts) -> list:
-        patterns, names = shared.value
+        if not block:
+            block.append(shared())
+        patterns, names = block[0]
         bounds, hit, pairs = find_items(texts, patterns)
         hits = np.flatnonzero(hit)
         owner = np.searchsorted(bounds, hits, "right") - 1
@@ -157,7 +161,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keep: list[str], windo
     blocks = _blocks(benchmark, window)
     block, earlier = next(blocks), []
     while block:
-        shared, block = docs.sparkSession.sparkContext.broadcast(block), next(blocks, None)
+        shared, block = share(docs.sparkSession, block), next(blocks, None)
         carried = [*keep, *earlier] + ["_whole"] * (block is not None)
         found = measure_texts(found, carried, "_whole", fields, _measure(shared))
         if earlier:

@@ -136,10 +136,11 @@ def near_copy_components(docs: DataFrame, shingle_words: int = 5, percent: int =
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     described = materialize(measure_texts(docs, ["doc_id", "text_hash"], "text", fields, _describe(shingle_words)), "signatures")
     same = ["n_shingles", "set_a", "set_b"]
+    # Id and text come from one row, so that the text can be found again; null ids are last.
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash", "signature")
     sets = materialize(
-        described.where("n_shingles > 0").groupBy(*same).agg(
-            F.min("doc_id").alias("first_doc"), F.min_by("text_hash", F.struct("doc_id", "text_hash")).alias("text_hash"),
-            F.min_by("signature", F.struct("doc_id", "text_hash")).alias("signature"))
+        described.where("n_shingles > 0").groupBy(*same).agg(F.min(place).alias("first"))
+        .select(*same, F.col("first.doc_id").alias("first_doc"), "first.text_hash", "first.signature")
         .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
     def confirm(pairs: DataFrame) -> DataFrame:

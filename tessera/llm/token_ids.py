@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.flat_text import ranges
+from tessera.session import share
 from tessera.sources.tables import read_table
 
 NO_PAIR = np.iinfo(np.int32).max
@@ -216,11 +217,11 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, keep: list[str], text: s
 
     The file is read where the plan is built and sent to the tasks once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_file))
+    shared = share(docs.sparkSession, Vocabulary.read(vocabulary_file))
     schema = T.StructType([*docs.select(*keep).schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType(), False), False)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder(shared())
         for batch in batches:
             texts = batch.columns[-1].cast(pa.large_binary()).fill_null(b"")
             for low, high in _text_groups(texts):
