@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC event time, adaptive execution with skew
@@ -68,3 +71,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/tessera/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def share(spark: SparkSession, value: object) -> Callable[[], object]:
+    """Send ``value`` to the executors once; tasks call the result to get it.
+
+    A plain broadcast refers to classes by name, so objects of this package
+    could only be read where it is installed.  Here their classes travel with them.
+    """
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)
