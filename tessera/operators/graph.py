@@ -56,6 +56,33 @@ def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                     F.coalesce("out_degree", F.lit(0)).alias("out_degree")))
 
 
+def hop_distances(vertices: DataFrame, edges: DataFrame, centre: DataFrame, job: str = "hops") -> DataFrame:
+    """Fewest edges from every vertex to the one in ``centre`` (``id``), with the next vertex on the way.
+
+    Edges are walked from ``src`` to ``dst``.  ``hops`` is 0 for the centre and null
+    where no path leads there; ``next_id`` is the smallest of the possible next
+    vertices.  Each round starts from the vertices reached in the one before
+    only, and writes those it reaches for the first time; it ends when there are none.
+    """
+    spark = vertices.sparkSession
+    root = work_dir(spark, job)
+    edges.where("src != dst").select("src", "dst").distinct().write.parquet(f"{root}/edges")
+    links = spark.read.parquet(f"{root}/edges")
+    schema = "id bigint, next_id bigint, hops int"
+    reached = f"{root}/reached"
+    centre.select(F.col("id").cast("bigint"), F.lit(None).cast("bigint").alias("next_id")).write.parquet(f"{reached}/hops=0")
+    hops = 0
+    while True:
+        known = spark.read.schema(schema).parquet(reached)
+        last = known.where(F.col("hops") == hops).select(F.col("id").alias("dst"))
+        if last.isEmpty():
+            break
+        hops += 1
+        found = links.join(last, "dst").groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("next_id"))
+        found.join(known, "id", "left_anti").write.parquet(f"{reached}/hops={hops}")
+    return vertices.select("id").join(known, "id", "left").select("id", "hops", "next_id")
+
+
 def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
               max_rounds: int = 500, rounds_per_write: int = 5, job: str = "page-rank") -> DataFrame:
     """Solve ``rank(v) = (1 - d) + d * sum over edges u->v of rank(u) / outdeg(u)``.

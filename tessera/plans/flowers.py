@@ -12,6 +12,7 @@ from tessera.operators.aggregate import number_copies
 from tessera.operators.classify import (
     ClassifierRun, decision_tree, elastic_net, hash_split, indexed_classifier,
 )
+from tessera.session import work_dir
 from tessera.sources.files import read_lines
 from tessera.sources.records import FLOWER_FEATURES, flower_records
 from tessera.sources.tables import table_path
@@ -86,9 +87,17 @@ def elastic_net_run(spark: SparkSession, tables_dir: str, left_out: str = "amber
     return run
 
 
+def write_predictions(name: str, run: ClassifierRun, out_dir: str) -> DataFrame:
+    """Write the predictions of the test part, and next to them in ``report`` the model's quality and parameters."""
+    spark = run.predictions.sparkSession
+    run.predictions.select("line", "species", "predicted_species", "probability").write.parquet(f"{out_dir}/predictions")
+    spark.createDataFrame(model_figures(name, run), FIGURE_SCHEMA).coalesce(1).write.parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/predictions")
+
+
 def flower_elastic_net(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = elastic_net_run(spark, tables_dir)
-    return run.predictions.select("line", "species", "predicted_species", "probability")
+    """Species predicted by the elastic net; its report is written beside them."""
+    return write_predictions("elastic_net", elastic_net_run(spark, tables_dir), work_dir(spark, "flower-elastic-net"))
 
 
 def tree_run(spark: SparkSession, tables_dir: str) -> ClassifierRun:
@@ -100,8 +109,11 @@ def tree_run(spark: SparkSession, tables_dir: str) -> ClassifierRun:
 
 
 def flower_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = tree_run(spark, tables_dir)
-    return run.predictions.select("line", "species", "predicted_species", "probability")
+    """Species predicted by the tree; its report is written beside them."""
+    return write_predictions("tree", tree_run(spark, tables_dir), work_dir(spark, "flower-tree"))
+
+
+FIGURE_SCHEMA = "model string, figure string, species string, feature int, value double"
 
 
 def model_figures(model: str, run: ClassifierRun) -> list[tuple]:
@@ -120,4 +132,4 @@ def flower_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well both classifiers predict the test part, and the parameters of the elastic net."""
     rows = (model_figures("elastic_net", elastic_net_run(spark, tables_dir))
             + model_figures("tree", tree_run(spark, tables_dir)))
-    return spark.createDataFrame(rows, "model string, figure string, species string, feature int, value double")
+    return spark.createDataFrame(rows, FIGURE_SCHEMA)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.operators.graph import build_vertices, degrees, page_rank, triplets
+from tessera.operators.graph import build_vertices, degrees, hop_distances, page_rank, triplets
 from tessera.operators.materialize import materialize
 from tessera.sources.files import read_lines
 from tessera.sources.records import member_records
@@ -49,6 +50,14 @@ def link_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return degrees(vertices, edges)
 
 
+def link_hop_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many links separate every user from the most-followed one, and the next user on the way."""
+    vertices, edges = link_graph_parts(spark, tables_dir)
+    vertices = materialize(vertices.select("id"), "link-vertex-ids")
+    centre = degrees(vertices, edges).orderBy(F.desc("in_degree"), "id").limit(1)
+    return hop_distances(vertices, edges, centre)
+
+
 def link_page_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85,
                    tol: float = 1e-10) -> DataFrame:
     vertices, edges = link_graph_parts(spark, tables_dir)

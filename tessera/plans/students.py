@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.arrays import map_values_where
@@ -12,9 +12,9 @@ from tessera.functions.text import is_blank, parse_int
 from tessera.operators.materialize import materialize
 from tessera.sources.cells import cell_text, cells_to_rows, row_maps
 from tessera.sources.files import read_lines
-from tessera.sources.records import member_fields
+from tessera.sources.records import member_fields, member_records
 from tessera.sources.tables import read_table, table_path
-from tessera.plans.duckdb_text import STUDENT_ROWS
+from tessera.plans.duckdb_text import MEMBER_RECORDS, STUDENT_ROWS, parse_int as sql_int
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,52 @@ def student_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cells(spark, tables_dir).agg(F.countDistinct("row_key").alias("students"))
 
 
+def student_versions(cells: DataFrame) -> DataFrame:
+    """How each student's record read over time: one row per write of a name, gender or age.
+
+    ``valid_from`` is the time of the write, ``valid_to`` that of the next one
+    (null for the last).  Every field shows its newest text up to then; an age
+    that is no integer reads as null.
+    """
+    written = cells.where((F.col("family") == "info") & F.col("qualifier").isin(STUDENT_QUALIFIERS))
+    # A struct keeps a written value apart from a field that was not written.
+    newest = [F.max(F.when(F.col("qualifier") == q, F.struct("value"))).alias(q) for q in STUDENT_QUALIFIERS]
+    writes = written.groupBy("row_key", "ts").agg(*newest)
+    student = Window.partitionBy("row_key").orderBy("ts")
+    so_far = {q: cell_text(F.last(q, ignorenulls=True).over(student)["value"]) for q in STUDENT_QUALIFIERS}
+    periods = writes.select("row_key", F.col("ts").alias("valid_from"), F.lead("ts").over(student).alias("valid_to"),
+                            *[text.alias(q) for q, text in so_far.items()])
+    return periods.withColumn("age", parse_int(F.col("age")))
+
+
+def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every student's record with the period it was valid."""
+    return student_versions(_cells(spark, tables_dir))
+
+
+def reconcile(members: DataFrame, students: DataFrame, fields: list[str]) -> DataFrame:
+    """Compare member records with students, row key by row key.
+
+    ``status`` is ``member_only``, ``student_only``, ``equal`` or ``different``,
+    and ``differing`` lists the fields whose value no record of the member has.
+    A null on the student's side never agrees.
+    """
+    sides = members.groupBy(F.col("id").cast("string").alias("row_key")).agg(
+        F.lit(True).alias("member"), *[F.collect_set(f).alias(f"all_{f}") for f in fields])
+    both = students.withColumn("student", F.lit(True)).join(sides, "row_key", "full")
+    differs = [F.when(~F.coalesce(F.array_contains(f"all_{f}", F.col(f)), F.lit(False)), F.lit(f)) for f in fields]
+    differing = F.when(F.col("member") & F.col("student"), F.array_compact(F.array(*differs)))
+    status = (F.when(F.col("student").isNull(), "member_only").when(F.col("member").isNull(), "student_only")
+              .when(F.size("differing") == 0, "equal").otherwise("different"))
+    return both.withColumn("differing", differing).select("row_key", status.alias("status"), "differing")
+
+
+def member_student_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who is missing among members or students, and which fields of the others disagree."""
+    members = member_records(read_lines(spark, table_path(tables_dir, "member_lines")))
+    return reconcile(members, student_rows(_cells(spark, tables_dir)), STUDENT_QUALIFIERS)
+
+
 def member_attribute_maps(spark: SparkSession, tables_dir: str, min_age: int = 18) -> DataFrame:
     """Per row key: qualifier -> newest text of the info family, with two tests on it."""
     maps = row_maps(_cells(spark, tables_dir), "info")
@@ -125,3 +171,31 @@ STUDENT_REPORT_LINES_SQL = f"""WITH {STUDENT_ROWS}
 SELECT row_key, 'Row id: ' || row_key || ', Student name: ' || coalesce(name, 'null') || ', gender: '
        || coalesce(gender, 'null') || ' and age: ' || coalesce(age::VARCHAR, 'null') AS line
 FROM student_rows"""
+
+STUDENT_HISTORY_SQL = f"""WITH cells AS (
+  SELECT * FROM student_cells WHERE family = 'info' AND qualifier IN ('name', 'gender', 'age')),
+times AS (SELECT DISTINCT row_key, ts FROM cells),
+texts AS (
+  SELECT t.row_key, t.ts,
+         decode(arg_max(value, c.ts) FILTER (WHERE qualifier = 'name')) AS name,
+         decode(arg_max(value, c.ts) FILTER (WHERE qualifier = 'gender')) AS gender,
+         decode(arg_max(value, c.ts) FILTER (WHERE qualifier = 'age')) AS age
+  FROM times t JOIN cells c ON c.row_key = t.row_key AND c.ts <= t.ts GROUP BY t.row_key, t.ts)
+SELECT row_key, ts AS valid_from, lead(ts) OVER (PARTITION BY row_key ORDER BY ts) AS valid_to,
+       name, gender, {sql_int('age')} AS age
+FROM texts"""
+
+MEMBER_STUDENT_RECONCILIATION_SQL = f"""WITH {MEMBER_RECORDS}, {STUDENT_ROWS},
+m AS (SELECT id::VARCHAR AS row_key, list(name) AS names, list(gender) AS genders, list(age) AS ages
+      FROM member_records GROUP BY id),
+both_sides AS (
+  SELECT coalesce(m.row_key, s.row_key) AS row_key, m.row_key IS NULL AS no_member, s.row_key IS NULL AS no_student,
+         list_filter([CASE WHEN NOT coalesce(list_contains(names, s.name), false) THEN 'name' END,
+                      CASE WHEN NOT coalesce(list_contains(genders, s.gender), false) THEN 'gender' END,
+                      CASE WHEN NOT coalesce(list_contains(ages, s.age), false) THEN 'age' END],
+                     lambda x: x IS NOT NULL) AS d
+  FROM m FULL JOIN student_rows s ON s.row_key = m.row_key)
+SELECT row_key, CASE WHEN no_student THEN 'member_only' WHEN no_member THEN 'student_only'
+                     WHEN len(d) = 0 THEN 'equal' ELSE 'different' END AS status,
+       CASE WHEN NOT no_student AND NOT no_member THEN d END AS differing
+FROM both_sides"""

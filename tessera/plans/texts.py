@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tessera.functions.text import whitespace_tokens
 from tessera.operators.expand import expand_rows
 from tessera.operators.features import bucket_counts, tfidf
+from tessera.operators.materialize import persisted
+from tessera.session import work_dir
 from tessera.sources.tables import read_table
 from tessera.plans.duckdb_text import whitespace_tokens as sql_tokens
 
@@ -132,6 +134,44 @@ def text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_texts(model, texts.filter(F.col("text").isNotNull() & F.col("label").isNull()))
 
 
+REGULARIZATIONS = (0.001, 0.01, 0.1, 1.0)
+
+
+def tune_text_classifier(texts: DataFrame, model_dir: str, candidates: tuple[float, ...] = REGULARIZATIONS,
+                         folds: int = 5, seed: int = 7) -> DataFrame:
+    """Cross-validate the text classifier for each regularization and store the best one in ``model_dir``.
+
+    Rows are dealt to folds by a seeded hash of their text, so equal texts are
+    never in the training and the test part at once.  Returns ``regularization,
+    rows_scored, accuracy`` and ``chosen``, true for the most accurate candidate (the
+    strongest regularization among equals), which is then fitted on all rows.
+    """
+    train = texts.where(F.col("text").isNotNull() & F.col("label").isNotNull())
+    tokenizer, counts, classifier = text_pipeline().getStages()
+    dealt = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(folds)).alias("fold")
+    features = PipelineModel([tokenizer, counts]).transform(train.select("text", "label", dealt))
+    results = []
+    with persisted(features.select("features", "label", "fold")) as rows:
+        for regularization in candidates:
+            scored = right = 0
+            for fold in range(folds):
+                held_out = rows.where(F.col("fold") == fold)
+                model = classifier.copy({classifier.regParam: regularization}).fit(rows.where(F.col("fold") != fold))
+                found = model.transform(held_out).agg(
+                    F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("right")).first()
+                scored, right = scored + found["n"], right + found["right"]
+            results.append((regularization, scored, right / scored if scored else None))
+    best = max(results, key=lambda r: (r[2] or 0.0, r[0]))[0]
+    text_pipeline(reg=best).fit(train).write().save(model_dir)
+    return texts.sparkSession.createDataFrame(
+        [(*r, r[0] == best) for r in results], "regularization double, rows_scored bigint, accuracy double, chosen boolean")
+
+
+def text_classifier_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the text classifier for several regularizations; the best model is stored."""
+    return tune_text_classifier(_texts(spark, tables_dir), work_dir(spark, "tuned-classifier") + "/model")
+
+
 # ------------------------- the same results in DuckDB SQL, for tests
 
 

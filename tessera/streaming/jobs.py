@@ -289,15 +289,38 @@ def windowed_word_counts(words: DataFrame, length: str, slide: str | None = None
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def seconds_of(interval: str) -> int:
+    """A length such as ``2 minutes`` in seconds."""
+    number, unit = interval.split()
+    return int(number) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+
+
+def run_sliding(rows: DataFrame, sums: dict[str, Column], keys: list[str], length: str, slide: str, work: str) -> DataFrame:
+    """``sums`` over sliding windows of ``timestamp``, with each row kept once in the stream's state.
+
+    The stream adds up slots as long as ``slide``; the windows, ``length`` being a multiple
+    of it, are put together from their slots when the result is read.  So a
+    row touches one entry of the state however many windows it is in.
+    """
+    if seconds_of(length) % seconds_of(slide):
+        raise ValueError(f"windows of {length} are not made of slots of {slide}")
+    slots = rows.groupBy(F.window("timestamp", slide).alias("slot"), *keys).agg(*[s.alias(n) for n, s in sums.items()])
+    totals = run_updates(slots, ["slot", *keys], f"{work}/out", f"{work}/checkpoint")
+    # The last window that holds a slot starts with it, the first one just long enough before.
+    step = F.expr(f"interval {slide}")
+    starts = F.sequence(F.col("slot.start") - F.expr(f"interval {length}") + step, F.col("slot.start"), step)
+    windows = totals.select(F.explode(starts).alias("window_start"), *keys, *sums)
+    summed = windows.groupBy("window_start", *keys).agg(*[F.sum(n).alias(n) for n in sums])
+    return summed.select("window_start", (F.col("window_start") + F.expr(f"interval {length}")).alias("window_end"), *keys, *sums)
+
+
 def event_time_word_count(spark: SparkSession, source: str, length: str = "10 minutes",
                           slide: str = "5 minutes", topics: list[str] | None = None,
                           work: str | None = None) -> DataFrame:
     """Word counts per sliding event-time window; late messages count in their own windows."""
     work = _work(spark, work, "event-time-word-count")
     words = _words(message_stream(spark, source, topics or LOG_TOPICS), line="value", keep=("timestamp",))
-    result = run_updates(windowed_word_counts(words, length, slide), ["w", "word"], f"{work}/out",
-                         f"{work}/checkpoint")
-    return result.select(*window_columns("w"), "word", "count")
+    return run_sliding(words, {"count": F.count(F.lit(1))}, ["word"], length, slide, work)
 
 
 def kafka_window_word_count(spark: SparkSession, source: str, topics: list[str] | None = None,
@@ -306,9 +329,7 @@ def kafka_window_word_count(spark: SparkSession, source: str, topics: list[str]
     work = _work(spark, work, "kafka-window-word-count")
     msgs = message_stream(spark, source, topics or LOG_TOPICS, broker=broker)
     words = _words(msgs, line="value", keep=("timestamp",))
-    result = run_updates(windowed_word_counts(words, "2 minutes", "10 seconds"), ["w", "word"], f"{work}/out",
-                         f"{work}/checkpoint")
-    return result.select(*window_columns("w"), "word", "count")
+    return run_sliding(words, {"count": F.count(F.lit(1))}, ["word"], "2 minutes", "10 seconds", work)
 
 
 def digit_tokens(value: Column) -> Column:
@@ -323,10 +344,8 @@ def digit_window_sums(spark: SparkSession, source: str, topic: str = "digits", l
     work = _work(spark, work, "digit-window-sums")
     digits = (message_stream(spark, source, [topic])
               .select("timestamp", F.explode(digit_tokens(F.col("value"))).alias("digit")))
-    sums = digits.groupBy(event_windows(F.col("timestamp"), length, slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("digits"), F.sum(F.col("digit").cast("bigint")).alias("digit_sum"))
-    result = run_updates(sums, ["w"], f"{work}/out", f"{work}/checkpoint")
-    return result.select(*window_columns("w"), "digits", "digit_sum")
+    sums = {"digits": F.count(F.lit(1)), "digit_sum": F.sum(F.col("digit").cast("bigint"))}
+    return run_sliding(digits, sums, [], length, slide, work)
 
 
 def watermarked_word_count(spark: SparkSession, source: str, length: str = "10 minutes",
@@ -425,6 +444,21 @@ def score_message_stream(spark: SparkSession, source: str, model_dir: str, topic
     return run_append(rows, f"{work}/scores", f"{work}/checkpoint")
 
 
+def first_arrivals(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    """The message stream without producer retries.
+
+    Messages that agree in topic, partition, timestamp, key and value are one
+    message sent again; the one with the lowest offset stays.  What was seen is
+    kept in the stream's state for good, so a copy may come at any time, after
+    a restart too.
+    """
+    work = _work(spark, work, "first-arrivals")
+    same = ["topic", "partition", "timestamp", "key", "value"]
+    lowest = message_stream(spark, source, files_per_batch=None).groupBy(*same).agg(F.min("offset").alias("offset"))
+    kept = run_updates(lowest, same, f"{work}/out", f"{work}/checkpoint")
+    return kept.select("topic", "partition", "offset", "timestamp", "key", "value")
+
+
 # ------------------------------------------------------ two-stream batches
 
 def _tagged_pair(spark: SparkSession, source: str, left: str, right: str) -> DataFrame:

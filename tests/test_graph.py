@@ -41,3 +41,40 @@ def test_page_rank_matches_linear_solve(spark):
     want = np.linalg.solve(np.eye(len(ids)) - m, np.full(len(ids), 0.15))
     assert max(abs(got[v] - want[ix[v]]) / want[ix[v]] for v in ids) < 1e-9
     assert abs(got[9] - 0.15) < 1e-12
+
+
+def plain_hops(ids, edges, centre):
+    """Distances and next vertices by a breadth-first search."""
+    hops, frontier = {centre: 0}, [centre]
+    while frontier:
+        frontier = sorted({s for s, d in edges if d in frontier and s not in hops})
+        hops.update(dict.fromkeys(frontier, 1 + max(hops.values())))
+    next_id = lambda v: min((d for s, d in edges if s == v and hops.get(d, -9) == hops[v] - 1), default=None)
+    return sorted((v, hops.get(v), next_id(v) if v in hops else None) for v in ids)
+
+
+def test_hops_equal_a_breadth_first_search(spark):
+    import random
+
+    from tessera.operators.graph import hop_distances
+
+    rng = random.Random(2)
+    edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(80)] + [(100 + i, 99 + i) for i in range(1, 9)] + [(7, 7), (99, 1)]
+    edges += edges[:4]
+    ids = sorted({v for e in edges for v in e} | {500})
+    got = hop_distances(spark.createDataFrame([(i,) for i in ids], "id long"),
+                        spark.createDataFrame(edges, "src long, dst long"), spark.createDataFrame([(1,)], "id long"))
+    assert sorted(map(tuple, got.collect())) == plain_hops(ids, edges, 1)
+
+
+def test_hops_of_user_links(spark, data_root):
+    import os
+    from collections import Counter
+
+    from tessera.plans import links
+
+    tables = os.path.join(data_root, "odd")
+    edges = [(r.src, r.dst) for r in links.link_edges(spark, tables).collect()]
+    ids = [r.id for r in links.link_vertices(spark, tables).collect()]
+    centre = min(Counter(d for _, d in edges).items(), key=lambda x: (-x[1], x[0]))[0]
+    assert sorted(map(tuple, links.link_hop_distances(spark, tables).collect())) == plain_hops(ids, set(edges), centre)

@@ -136,3 +136,28 @@ def test_search_index_positions_and_own_splitter(spark):
     pairs = {(r.term, r.id): r.positions for r in search_index(
         rows.limit(1), lambda text: [text[i:i + 2].strip() for i in range(0, len(text), 2)]).collect()}
     assert pairs == {("b", 0): [1, 3], ("a", 0): [2, 4]}
+
+
+def test_tuning_keeps_the_best_classifier(spark, tables, scratch):
+    from pyspark.ml import PipelineModel
+
+    from tessera.plans.texts import tune_text_classifier
+    from tessera.sources.tables import read_table
+
+    texts = read_table(spark, tables, "labelled_texts")
+    rows = tune_text_classifier(texts, f"{scratch}/model", candidates=(0.01, 1.0), folds=3).collect()
+    training = texts.where("text is not null and label is not null").count()
+    assert [r.rows_scored for r in rows] == [training] * 2
+    best = max(rows, key=lambda r: (r.accuracy, r.regularization))
+    assert [r.regularization for r in rows if r.chosen] == [best.regularization]
+    assert PipelineModel.load(f"{scratch}/model").stages[-1].getRegParam() == best.regularization
+
+
+def test_reports_lie_beside_the_predictions(spark, tables, scratch):
+    from tessera.plans import flowers
+
+    run = flowers.elastic_net_run(spark, tables)
+    predictions = flowers.write_predictions("elastic_net", run, scratch + "/net")
+    report = spark.read.parquet(scratch + "/net/report").collect()
+    assert predictions.count() == next(r.value for r in report if r.figure == "test_lines") > 0
+    assert {r.figure for r in report} == {"test_lines", "accuracy", "weighted_f1", "intercept", "coefficient"}

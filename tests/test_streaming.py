@@ -189,3 +189,25 @@ def test_stored_classifier_scores_every_message_once(spark, tables, scratch):
     assert parts.count() == logs.count()
     assert parts.exceptAll(whole).count() == whole.exceptAll(parts).count() == 0
     assert whole.where("prediction <> cast(probability > 0.5 as double) or probability not between 0 and 1").count() == 0
+
+
+def test_retries_are_removed_across_restarts(spark, scratch):
+    import datetime
+
+    at = datetime.datetime(2024, 3, 1, 12)
+    rows = [("t", 0, 5, at, None, "x"), ("t", 0, 9, at, None, "x"), ("t", 0, 6, at, "", "x"), ("t", 1, 7, at, None, "x"),
+            ("t", 0, 8, at, None, "X"), ("u", 0, 1, at, "k", "")]
+    late = [("t", 0, 20, at, None, "x"), ("u", 0, 2, at, "k", ""), ("u", 0, 3, at, "k", "new")]
+    write = lambda part, name: spark.createDataFrame(part, jobs_schema()).write.parquet(f"{scratch}/in/{name}")
+    write(rows, "a")
+    first = jobs.first_arrivals(spark, f"{scratch}/in/*", work=f"{scratch}/w")
+    assert sorted((r.topic, r.offset) for r in first.collect()) == [("t", 5), ("t", 6), ("t", 7), ("t", 8), ("u", 1)]
+    write(late, "b")
+    again = jobs.first_arrivals(spark, f"{scratch}/in/*", work=f"{scratch}/w")
+    assert sorted((r.topic, r.offset) for r in again.collect()) == [("t", 5), ("t", 6), ("t", 7), ("t", 8), ("u", 1), ("u", 3)]
+
+
+def jobs_schema():
+    from tessera.sources.messages import MESSAGE_SCHEMA
+
+    return MESSAGE_SCHEMA
