@@ -25,11 +25,13 @@ def hashed_counts(df: DataFrame, tokens: str, num_features: int, out: str = "tf"
 
 
 def nonzero_entries(vector: str, index: str = "bucket", value: str = "value") -> Column:
-    """Explode a vector column to its non-zero ``(index, value)`` entries."""
-    arr = vector_to_array(F.col(vector))
-    entries = F.filter(F.transform(arr, lambda v, i: F.struct(i.alias(index), v.alias(value))),
-                       lambda e: e[value] != 0)
-    return F.explode(entries)
+    """Explode a sparse vector column to the ``(index, value)`` entries that it stores.
+
+    The vector's own index and value lists are read, so the work follows the
+    number of entries, not the length of the vector.
+    """
+    parts = F.unwrap_udt(F.col(vector))
+    return F.explode(F.arrays_zip(parts["indices"].alias(index), parts["values"].alias(value)))
 
 
 def bucket_counts(df: DataFrame, id_col: str, tokens: str, num_features: int) -> DataFrame:

@@ -97,12 +97,16 @@ def top_terms_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_terms(_tokenized(spark, tables_dir), "id", "tokens")
 
 
-def word2vec_vectors(spark: SparkSession, tables_dir: str, size: int = 5, seed: int = 42) -> DataFrame:
-    """Five-dimensional word vectors learnt from the texts; each text gets the mean of its words."""
+def word2vec_vectors(spark: SparkSession, tables_dir: str, size: int = 5, seed: int = 42,
+                     partitions: int = 8) -> DataFrame:
+    """Five-dimensional word vectors learnt from the texts; each text gets the mean of its words.
+
+    Vectors are learnt in ``partitions`` parts and merged, so they depend on that number, not on the cores.
+    """
     tokens = _tokenized(spark, tables_dir)
     w2v = Word2Vec(vectorSize=size, minCount=0, seed=seed, inputCol="tokens", outputCol="vec",
-                   numPartitions=max(1, spark.sparkContext.defaultParallelism))
-    model = w2v.fit(tokens)
+                   numPartitions=partitions)
+    model = w2v.fit(tokens.repartition(partitions, "id").sortWithinPartitions("id"))
     return model.transform(tokens).select("id", vector_to_array("vec").alias("vector"))
 
 

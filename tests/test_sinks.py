@@ -55,6 +55,20 @@ def test_upsert_updates_inserts_and_is_idempotent(spark, scratch):
     assert again == after
 
 
+def test_merging_few_ids_leaves_the_other_buckets_alone(spark, scratch):
+    table = os.path.join(scratch, "a table")
+    cols, schema = ["name"], "id long, name string"
+    none = spark.createDataFrame([], schema)
+    assert upsert(none, table, "id", cols).count() == 0
+    upsert(spark.createDataFrame([(i, "old") for i in range(200)], schema), table, "id", cols, buckets=8)
+    before = set(spark.read.parquet(table).inputFiles())
+    after = upsert(spark.createDataFrame([(7, "new"), (1000, None)], schema), table, "id", cols)
+    added = set(spark.read.parquet(table).inputFiles()) - before
+    assert before < set(spark.read.parquet(table).inputFiles()) and 1 <= len(added) <= 2
+    assert {r.id: r.name for r in after.collect()} == {i: "old" for i in range(200)} | {7: "new", 1000: None}
+    assert upsert(none, table, "id", cols).count() == 201
+
+
 def test_cells_round_trip_newest_version_wins(spark):
     rows = spark.createDataFrame([(1, "Ann", "F", "30"), (2, "Bo", None, " 21")], "id long, name string, gender string, age string")
     old = rows_to_cells(rows, F.col("id"), "info", ["name", "gender", "age"], ts=F.lit(100))
