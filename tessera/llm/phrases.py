@@ -157,7 +157,7 @@ def _frequent_prints(texts: DataFrame, sizes: list[int], least: int, frequent: d
     return counted.groupBy("size", "print").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("size", "print")
 
 
-def _filter_bits(prints: DataFrame) -> dict[int, bytes]:
+def filter_bits(prints: DataFrame) -> dict[int, bytes]:
     """The bits of a ``FrequentSet`` for each size, put together from the words of bits that tasks combine."""
     counts = {r["size"]: r["count"] for r in prints.groupBy("size").count().collect()}
     bits = {n: min(MAX_FILTER_BITS, max(1 << 16, 1 << (16 * count).bit_length())) for n, count in counts.items()}
@@ -188,7 +188,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", language: str = "lang", p
     for sizes in [[1], [2], list(range(3, longest + 1))]:
         sizes = [n for n in sizes if n <= longest]
         if sizes:
-            frequent |= _filter_bits(materialize(_frequent_prints(texts, sizes, least, frequent), "frequent-phrases"))
+            frequent |= filter_bits(materialize(_frequent_prints(texts, sizes, least, frequent), "frequent-phrases"))
     schema = T.StructType().add("lang", T.StringType()).add("phrase", T.StringType()).add("size", T.IntegerType())
     schema = schema.add("n", T.LongType()).add("seen_in", texts.schema["place"].dataType)
 
