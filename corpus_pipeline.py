@@ -14,7 +14,7 @@ from tessera.llm.decontaminate import drop_contaminated
 from tessera.llm.line_dedup import dedup_lines
 from tessera.llm.line_labels import drop_low_quality, fit_line_model
 from tessera.llm.near_copies import drop_near_copies
-from tessera.llm.token_ids import encode_texts, vocabulary_path
+from tessera.llm.token_ids import decode_ids, encode_texts, vocabulary_path
 from tessera.operators.materialize import materialize
 from tessera.sources.tables import read_table
 
@@ -40,8 +40,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each remaining document."""
-    return encode_texts(docs, vocabulary_path(), ["doc_id"]).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """The token ids of each remaining document, and the text that they stand for."""
+    encoded = encode_texts(docs, vocabulary_path(), ["doc_id"]).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return decode_ids(encoded, vocabulary_path(), ["doc_id", "token_ids", "n_tokens"])
 
 
 STAGES = [
