@@ -53,6 +53,24 @@ def common_form(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path, F.regexp_replace(query, r"[?&]$", "")))
 
 
+def resolve(target: Column, page: Column) -> Column:
+    """The absolute address of a link ``target`` found in the page with the url ``page``."""
+    site, path = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1), path_of(page)
+    target = F.replace(target, F.lit("&amp;"), F.lit("&"))
+    full = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.rlike(r"^[?#]"), F.concat(site, path, target))
+            .otherwise(F.concat(site, F.regexp_replace(path, r"^$|(?<=/)[^/]*$", ""), F.when(path == "", "/").otherwise(""), target)))
+    parts = r"(?s)^(.*?://[^/?#]*)/([^?#]*)(.*)$"
+    nothing = F.array().cast("array<string>")
+    # "." stays in its folder and ".." leaves it, at most up to the site's root.
+    steps = F.aggregate(F.split(F.regexp_extract(full, parts, 2), "/"), nothing, lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return F.when(full.rlike(r"://[^?#]*/\.\.?(/|[?#]|$)"), F.concat(
+        F.regexp_extract(full, parts, 1), F.lit("/"), F.array_join(steps, "/"), F.regexp_extract(full, parts, 3))).otherwise(full)
+
+
 def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     """The verdict and text of the longest rule that fits; null where none does."""
     found = F.lit(None).cast("struct<verdict:string,rule:string>")
@@ -65,10 +83,11 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
 def alias_edges(pages: DataFrame) -> DataFrame:
     """Common forms (``one``, ``other``) that canonical links and refresh redirects in ``html`` tie together.
 
-    Only absolute targets count.
+    Relative targets start from the page's own url.
     """
     tags = F.col("html").rlike(r"(?i)\bcanonical\b|\brefresh\b")
     return (pages.where(tags).select("url", F.explode(F.array(*(F.regexp_extract("html", p, 1) for p in LINKS))).alias("to"))
+            .where("to != ''").select("url", resolve(F.col("to"), F.col("url")).alias("to"))
             .select(common_form(F.col("url")).alias("one"), common_form(F.col("to")).alias("other"))
             .where("one IS NOT NULL AND other IS NOT NULL AND one != other").distinct())
 
