@@ -29,6 +29,8 @@ MEASURES = 9
 FIT_DOCUMENTS = 4000
 FIT_ROUNDS = 150
 SEQUENCE_DOCUMENTS = 8
+#: Longer sequences are cut for fitting, as all are padded to the longest.
+SEQUENCE_LINES = 1000
 #: Share of a document's words that must stand in content lines.
 CONTENT_SHARE = 0.5
 
@@ -165,6 +167,14 @@ class ChainModel:
         return odds, both.sum(axis=(0, 1))
 
 
+def cut_sequences(sizes: np.ndarray, longest: int = SEQUENCE_LINES) -> np.ndarray:
+    """The sizes after each sequence is cut into pieces of at most ``longest`` lines; no size may be 0."""
+    pieces = -(-sizes // longest)
+    out = np.full(pieces.sum(), longest)
+    out[np.cumsum(pieces) - 1] = sizes - (pieces - 1) * longest
+    return out
+
+
 def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> ChainModel:
     """Fit on at most ``documents`` labelled documents (``labels``: ``doc_id``, ``quality`` 0 or 1).
 
@@ -187,7 +197,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCU
     found = [np.asarray(m).reshape(-1, MEASURES) for m in rows["measures"]]
     sizes = np.array([len(m) for m in found])
     sequences = np.add.reduceat(sizes, np.arange(0, len(sizes), SEQUENCE_DOCUMENTS))
-    return ChainModel.fit(np.concatenate(found), np.repeat(rows["quality"].to_numpy(), sizes), sequences)
+    return ChainModel.fit(np.concatenate(found), np.repeat(rows["quality"].to_numpy(), sizes), cut_sequences(sequences))
 
 
 def judge_texts(texts: Texts, model: ChainModel) -> dict[str, np.ndarray]:

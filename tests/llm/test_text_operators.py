@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import (
     components, decontaminate, flat_text, licenses, line_dedup, line_labels, near_copies, quality_score, secrets,
@@ -143,6 +144,16 @@ def test_viterbi_finds_the_best_path():
         at += count
 
 
+def test_fitting_with_a_very_long_document(spark):
+    assert line_labels.cut_sequences(np.array([3, 10, 25]), 10).tolist() == [3, 10, 10, 10, 5]
+    texts = ["# x & | $\n" * 100_000, "Moss under old pine.\n" * 100_000, None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0), (1, 1), (2, 1), (3, 0)], "doc_id long, quality int")
+    model = line_labels.fit_line_model(docs, labels)
+    shares = {r.doc_id: r.content_share for r in line_labels.text_quality(docs, model, ["doc_id"]).collect()}
+    assert shares[0] < 0.01 and shares[1] > 0.99 and shares[2] == shares[3] == 0
+
+
 def test_quality_scores_on_held_out_documents(spark, tables):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
     rows = [r for r in quality_score.document_scores(spark, tables).collect()]
@@ -182,6 +193,24 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     assert found == {1: ("net/fr/", "block"), 2: (None, "block"), 3: (None, "block"), 4: ("com/", "allow"), 5: (None, "allow"), 6: (None, "allow")}
 
 
+def test_relative_links_are_resolved(spark):
+    from urllib.parse import urljoin
+
+    page = "https://a.example.org/x/y/page.html?q=1#top"
+    targets = ["http://b.example.org/1", "//b.example.org/2", "/en/7", "next", "./next?a=b/../c", "../up/", "../../../root", "?p=2", "z/./../w", "mailto:x@y.example"]
+    rows = [(page, t) for t in targets] + [("http://c.example.org", "first"), ("http://c.example.org", "/en")]
+    found = spark.createDataFrame(rows, "page string, target string").select(url_rules.resolve(F.col("target"), F.col("page"))).collect()
+    assert [r[0] for r in found] == [urljoin(*row) for row in rows]
+
+
+def test_blocks_reach_relative_aliases(spark):
+    pages = spark.createDataFrame([(1, "http://x.example.net/a/1", '<link rel="canonical" href="/fr/1">'), (2, "http://x.example.net/fr/1", None),
+                                   (3, "http://x.example.net/a/2", '<meta http-equiv="refresh" content="0; url=1">'), (4, "http://x.example.net/a/3", "")],
+                                  "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, url_rules.alias_edges(pages)).collect()}
+    assert found == {1: "block", 2: "block", 3: "block", 4: "allow"}
+
+
 def test_license_phrases_and_notices(spark):
     docs = spark.createDataFrame([(1, "x CC-BY y\nLicensed under the Apache License, Version 2.0."), (2, None), (3, "all rights, reserved cc by cc by")], "doc_id long, text string")
     places = {r.doc_id: [tuple(p) for p in r.places] for r in licenses.phrase_places(docs, ["doc_id"]).collect()}
