@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.ranking import global_rank
+from tessera.operators.ranking import write_ranked
 from tessera.session import work_dir
 from tessera.sources.files import render_fields
 from tessera.sources.messages import publish_messages
@@ -40,10 +40,9 @@ def number_file_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     a new folder.
     """
     values = counted_numbers(_number_lines(spark, tables_dir))
-    ranked = global_rank(values, [F.col("value").asc()], "rank", job="number-file-sort")
-    out = work_dir(spark, "number-file-sort")
-    ranked.orderBy("rank").select(render_fields(F.col("rank"), F.col("value"), sep="\t")).write.text(out)
-    return ranked.select("rank", "value")
+    line = render_fields(F.col("rank"), F.col("value"), sep="\t")
+    return write_ranked(values, [F.col("value").asc()], line, work_dir(spark, "number-file-sort"), "rank",
+                        job="sorted-numbers").select("rank", "value")
 
 
 def square_sum_to(v) -> "F.Column":

@@ -12,7 +12,7 @@ from tessera.functions.text import field, is_blank, jvm_split, parse_int, parse_
 from tessera.operators.aggregate import expand_runs, mean_by_key_int, reduce_by_key_with, sorted_values, value_runs
 from tessera.operators.joins import hot_keys, join_hot_keys
 from tessera.operators.partitioning import modulo_partition, partition_by_key, partition_profile
-from tessera.operators.ranking import global_rank, top_n
+from tessera.operators.ranking import top_n, write_ranked
 from tessera.session import work_dir
 from tessera.sources.files import read_lines
 from tessera.sources.records import member_records, payment_fields, payment_records
@@ -191,10 +191,8 @@ def payment_secondary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     keyed = secondary_sort_keys(_payment_lines(spark, tables_dir))
     order = [F.col("k1").desc(), F.col("k2").desc(), F.col("line").asc()]
-    ranked = global_rank(keyed, order, "position", job="payment-secondary-sort").select("position", "line")
-    out = work_dir(spark, "payment-secondary-sort")
-    ranked.orderBy("position").select("line").write.text(out + "/text")
-    return ranked
+    return write_ranked(keyed, order, F.col("line"), work_dir(spark, "payment-secondary-sort"),
+                        job="sorted-payments").select("position", "line")
 
 
 def payment_partitions(lines: DataFrame, n: int = 10) -> DataFrame:

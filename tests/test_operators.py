@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators.aggregate import cogroup, mean_by_key_int, number_copies, sorted_values
 from tessera.operators.joins import join_hot_keys
 from tessera.operators.partitioning import modulo_partition, partition_by_key
-from tessera.operators.ranking import global_rank, top_n
+from tessera.operators.ranking import global_rank, top_n, write_ranked
 
 
 def test_global_rank_is_gap_free_and_ordered_with_a_hot_value(spark):
@@ -29,6 +29,27 @@ def test_global_rank_multi_key_descending(spark):
     assert [r.line for r in ranked.orderBy("position").collect()] == ["10,3", "10,3", "10,2", "2,5", "1,9"]
 
 
+def test_ranked_text_and_rows_come_in_one_order(spark, scratch):
+    rnd = random.Random(4)
+    values = [7] * 2000 + [rnd.randint(-50, 50) for _ in range(1000)]
+    df = spark.createDataFrame([(v,) for v in values], "value int").repartition(7)
+    folder = os.path.join(scratch, "text")
+    ranked = write_ranked(df, [F.col("value").asc()], F.concat_ws(":", "rank", "value"), folder, "rank")
+    expected = list(enumerate(sorted(values), 1))
+    assert sorted(map(tuple, ranked.collect())) == expected
+    lines = []
+    files = sorted(name for name in os.listdir(folder) if name.startswith("part-"))
+    for name in files:
+        with open(os.path.join(folder, name), encoding="utf-8") as part:
+            lines += part.read().splitlines()
+    assert len(files) > 1 and lines == [f"{rank}:{value}" for rank, value in expected]
+
+
+def test_ranked_output_of_no_rows(spark, scratch):
+    df = spark.createDataFrame([], "value int")
+    assert write_ranked(df, [F.col("value")], F.col("value").cast("string"), os.path.join(scratch, "none")).count() == 0
+
+
 def test_top_n_ties_take_separate_ranks(spark):
     df = spark.createDataFrame([(p,) for p in [40, 90, 90, 10, 5, 90, 1]], "payment int")
     got = [(r["rank"], r.payment) for r in top_n(df, [F.col("payment").desc()], 5).orderBy("rank").collect()]
