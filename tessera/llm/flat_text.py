@@ -227,6 +227,23 @@ def measure_texts(df: DataFrame, keep: list[str], text: str, fields: T.StructTyp
     return df.select(*keep, df[text].cast("string").alias("_text")).mapInArrow(run, schema)
 
 
+def rows_of_texts(df: DataFrame, text: str, fields: T.StructType, find: Callable[[Texts], list]) -> DataFrame:
+    """Any number of rows from the texts of ``df``.
+
+    ``find`` gets some texts at a time and returns one array per field, all of
+    the same length.
+    """
+    types = list(to_arrow_schema(fields).types)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, texts in slices(batch.column(0)):
+                found = [x if isinstance(x, pa.Array) else pa.array(x, type=t) for x, t in zip(find(texts), types)]
+                yield pa.RecordBatch.from_arrays(found, names=fields.names)
+
+    return df.select(df[text].cast("string").alias("_text")).mapInArrow(run, fields)
+
+
 def filter_texts(docs: DataFrame, text: str, wanted: Callable[[Texts], np.ndarray]) -> DataFrame:
     """The rows of ``docs``, unchanged, for whose texts ``wanted`` gives true."""
     place = docs.columns.index(text)
