@@ -31,27 +31,35 @@ def similar_components(postings: DataFrame, confirm: Callable[[DataFrame], DataF
     ``postings`` has a ``key`` and a ``node`` column without repeated rows, and
     a column ``traits`` if ``may_link`` is given: it gets the traits of two
     nodes and must be true for all that are linked.
-    ``confirm`` gets pairs ``a``, ``b`` and returns those that are linked.
+    ``confirm`` gets written pairs ``a``, ``b`` and returns those that are linked.
     Pairs with fewer than ``shared_keys`` common keys are not linked.
     """
     if may_link is None:
         postings, may_link = postings.withColumn("traits", F.lit(0)), lambda one, other: F.lit(True)
     members = postings.withColumn("component", F.col("node"))
-    links, components = None, None
+    components = members.select("node", "component").where(F.lit(False))
     for turn in range(pivot_rounds + 1):
-        if components is not None:
-            members = materialize(_undecided(postings, components), "postings")
         pairs = (_pivot_pairs(members, shared_keys, may_link, turn) if turn < pivot_rounds
                  else _open_pairs(members, shared_keys, may_link))
-        found = materialize(confirm(pairs).select("a", "b"), "links")
-        links = found if links is None else links.unionByName(found)
+        pairs = materialize(pairs.select("a", "b"), "pairs")
+        if pairs.isEmpty():
+            continue
+        links = materialize(confirm(pairs).select("a", "b"), "links")
+        if links.isEmpty():
+            continue
+        # Earlier links are kept as one edge from each node to its component.
+        links = links.unionByName(components.toDF("a", "b"))
         components = connected_components(links, "a", "b")
+        if turn < pivot_rounds:
+            members = materialize(_undecided(members, components), "postings")
+            if members.isEmpty():
+                break
     return components
 
 
-def _undecided(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """Postings with their nodes' components, without keys whose nodes are all in one."""
-    members = (postings.join(components, "node", "left")
+def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Postings with their nodes' new components, without keys whose nodes are all in one."""
+    members = (members.drop("component").join(components, "node", "left")
                .select("key", "node", "traits", F.coalesce("component", "node").alias("component")))
     mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return members.join(mixed.where("low != high").select("key"), "key")

@@ -145,7 +145,6 @@ def near_copy_components(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     def confirm(pairs: DataFrame) -> DataFrame:
         chosen = sets.select("node", "text_hash", "first_doc")
-        pairs = materialize(pairs.select("a", "b"), "pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(chosen, "node")
         texts = materialize(
             docs.join(wanted.select("node", "text_hash", F.col("first_doc").alias("id")),
