@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    components, decontaminate, flat_text, licenses, line_dedup, line_labels, near_copies, quality_score, secrets,
+    components, decontaminate, flat_text, licenses, line_dedup, line_labels, linking, near_copies, quality_score, secrets,
     token_ids, url_rules, web_archive,
 )
 
@@ -66,6 +66,22 @@ def test_components_match_union_find(spark):
     assert {r.node: r.component for r in found.collect()} == {x: find(x) for x in root}
 
 
+def test_similar_items_are_joined_over_several_rounds(spark):
+    """Few pairs are linked, so pivots leave some for the last round."""
+    keys = {}
+    for node in range(60):
+        for key in (node // 6, 100 + (node + 3) // 6):
+            keys.setdefault(key, []).append(node)
+    expected = list(range(60))
+    for a, b in [(a, b) for group in keys.values() for a in group for b in group if a < b and (a + b) % 5 == 0]:
+        low, high = sorted((expected[a], expected[b]))
+        expected = [low if c == high else c for c in expected]
+    postings = spark.createDataFrame([(k, n) for k, group in keys.items() for n in group], "key long, node long").coalesce(1)
+    found = linking.similar_components(postings, lambda pairs: pairs.where("(a + b) % 5 = 0"))
+    assert {r.node: r.component for r in found.collect()} == {
+        n: c for n, c in enumerate(expected) if expected.count(c) > 1}
+
+
 def test_near_copies_with_odd_rows(docs):
     rows = {(r.doc_id, r.n_shingles): (r.component_id, r.kept) for r in near_copies.near_copy_components(docs, 2).collect()}
     by_id = {key[0]: value for key, value in rows.items()}
