@@ -159,8 +159,7 @@ def near_copy_components(docs: DataFrame, shingle_words: int = 5, percent: int =
         return F.least(one, other) * 100 >= F.greatest(one, other) * percent
 
     # Sets of three shingles or fewer can only reach four fifths by being equal.
-    components = similar_components(materialize(_postings(sets.where("n_shingles > 3")), "postings"), confirm, SHARED_KEYS,
-                                    may_link=sizes_allow)
+    components = similar_components(_postings(sets.where("n_shingles > 3")), confirm, SHARED_KEYS, may_link=sizes_allow)
     named = sets.join(components, "node", "left").select(
         *same, "first_doc", F.coalesce("component", "node").alias("component"))
     lowest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))

@@ -16,6 +16,8 @@ from tessera.llm import (
     components, decontaminate, flat_text, licenses, line_dedup, line_labels, linking, near_copies, quality_score, secrets,
     token_ids, url_rules, web_archive,
 )
+from tessera.operators.materialize import Steps
+from tessera.session import checkpoint_root
 
 WORDS = "amber basalt cedar dune ember fjord grove heron islet juniper kelp lagoon moss nectar opal pine".split()
 
@@ -82,6 +84,28 @@ def test_similar_items_are_joined_over_several_rounds(spark):
         n: c for n, c in enumerate(expected) if expected.count(c) > 1}
 
 
+def test_linking_leaves_no_replaced_tables(spark):
+    rows = [(key, node) for key in range(6) for node in range(key, 60, 6 - key)]
+    postings = spark.createDataFrame(rows, "key long, node long")
+    folder = os.path.join(checkpoint_root(spark).removeprefix("file:"), "tessera")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    found = linking.similar_components(postings, lambda pairs: pairs.where("a % 2 = b % 2"))
+    left = set(os.listdir(folder)) - before
+    assert {r.component for r in found.collect()} == {0, 1}
+    assert {name.rsplit("-", 1)[0] for name in left} == {"components"} and len(left) <= 3
+
+
+def test_only_own_tables_are_removed(spark, scratch):
+    steps = Steps()
+    spark.range(3).write.parquet(f"{scratch}/given")
+    given, made = spark.read.parquet(f"{scratch}/given"), steps.write(spark.range(4), "made")
+    path = made.inputFiles()[0].removeprefix("file:")
+    steps.remove(given)
+    assert given.count() == 3 and os.path.exists(path)
+    steps.remove(made)
+    assert not os.path.exists(path)
+
+
 def test_near_copies_with_odd_rows(docs):
     rows = {(r.doc_id, r.n_shingles): (r.component_id, r.kept) for r in near_copies.near_copy_components(docs, 2).collect()}
     by_id = {key[0]: value for key, value in rows.items()}
