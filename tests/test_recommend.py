@@ -1,7 +1,9 @@
 import os
 from collections import defaultdict
 
-from tessera.operators.recommend import recommend
+import numpy as np
+
+from tessera.operators.recommend import ItemGroups, recommend
 from tessera.plans import ratings
 
 
@@ -52,3 +54,23 @@ def test_recommended_movies_are_rated_above_the_candidates(spark, data_root):
     all_ = [average(mean.keys() - rated[u]) for u in got]
     assert all(len(m) == min(5, len(mean) - len(rated[u])) for u, m in got.items())
     assert sum(best) / len(best) >= sum(all_) / len(all_)
+
+
+def test_best_items_need_few_predictions(monkeypatch):
+    rng = np.random.default_rng(3)
+    ids = np.arange(20_000) * 7
+    base, factors = rng.normal(3.5, 0.5, len(ids)).round(1), rng.normal(0, 0.2, (len(ids), 8)).round(1)
+    own = rng.normal(0, 0.3, (50, 8)).round(1)
+    rated_rows, rated = np.repeat(np.arange(50), 200), rng.integers(0, len(ids), 10_000)
+    rated_rows = np.append(rated_rows, np.zeros(len(ids), dtype=np.int64))      # the first has rated everything
+    rated = np.append(rated, np.arange(len(ids)))
+    computed, merge = [], ItemGroups._merge
+    monkeypatch.setattr(ItemGroups, "_merge", staticmethod(lambda *args: (computed.append(args[3][1:].size), merge(*args))))
+    items, scores = ItemGroups(ids, base, factors).best(own, rated_rows, rated, 5)
+    every = own @ factors.T + base
+    every[rated_rows, rated] = -np.inf
+    assert (scores[0] == -np.inf).all()
+    for row in range(1, 50):
+        np.testing.assert_allclose(scores[row], -np.sort(-every[row])[:5])
+        np.testing.assert_allclose(every[row, items[row] // 7], scores[row])
+    assert sum(computed) < every.size / 4
