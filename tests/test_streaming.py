@@ -211,3 +211,12 @@ def jobs_schema():
     from tessera.sources.messages import MESSAGE_SCHEMA
 
     return MESSAGE_SCHEMA
+
+
+def test_topic_counts_take_several_files_a_batch(spark, scratch):
+    source = _message_files(os.path.join(scratch, "in"), [
+        [("app-log", None, "a", _t(1, m)), ("web-log", None, "b", _t(2, m)), ("digits", None, "1", _t(1, m))] for m in range(4)])
+    work = os.path.join(scratch, "w")
+    got = jobs.topic_union_counts(spark, source, work=work, files_per_batch=2).collect()
+    assert sorted((r.topic, r.messages) for r in got) == [("app-log", 4), ("web-log", 4)]
+    assert sorted(name for name in os.listdir(f"{work}/out") if name.startswith("batch_id=")) == ["batch_id=0", "batch_id=1"]
