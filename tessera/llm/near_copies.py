@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.flat_text import NON_BLANK, Texts, gram_hashes, measure_texts, mix, order_within, ranges, slices
-from tessera.llm.linking import similar_components
+from tessera.llm.linking import COMPARED, compared_pairs, similar_components
 from tessera.operators.materialize import materialize
 from tessera.sources.tables import read_table
 
@@ -93,26 +93,31 @@ def _postings(sets: DataFrame) -> DataFrame:
     ranked = keys.join(common, "key").groupBy("node", "n_shingles").agg(
         F.sort_array(F.collect_list(F.struct("count", "key"))).alias("keys"))
     left = F.greatest(F.lit(0), F.lit(places - COORDINATES) + F.size("keys"))
-    return ranked.select("node", "n_shingles", F.explode(F.slice("keys", F.lit(1), left)).alias("k")).select(
-        F.col("k.key").alias("key"), "node", F.col("n_shingles").alias("traits"))
+    # Sets that share their values with many others are in the middle of a group of copies.
+    met = F.aggregate("keys", F.lit(0).cast("long"), lambda total, k: total + k["count"])
+    weight = F.least(F.lit(32767), F.log2(met + 1) * 800).cast("int").alias("weight")
+    return ranked.select("node", "n_shingles", weight, F.explode(F.slice("keys", F.lit(1), left)).alias("k")).select(
+        F.col("k.key").alias("key"), "node", F.col("n_shingles").alias("traits"), "weight")
+
+
+def _sets(column: pa.Array, size: int) -> list[np.ndarray]:
+    """The shingle set of each text."""
+    out = []
+    for _, _, texts in slices(column):
+        shingles, counts = shingle_sets(texts, size)
+        out += np.split(shingles, np.cumsum(counts)[:-1])
+    return out
 
 
 def _share_at_least(size: int, percent: int):
     """Keeps the pairs whose full shingle sets overlap by ``percent`` of their union."""
 
-    def sets(column: pa.Array) -> list[np.ndarray]:
-        out = []
-        for _, _, texts in slices(column):
-            shingles, counts = shingle_sets(texts, size)
-            out += np.split(shingles, np.cumsum(counts)[:-1])
-        return out
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, len(batch), 256):
                 part = batch.slice(low, 256)
                 keep = []
-                for one, other in zip(sets(part.column(2)), sets(part.column(3))):
+                for one, other in zip(_sets(part.column(2), size), _sets(part.column(3), size)):
                     both = len(np.intersect1d(one, other, assume_unique=True))
                     keep.append(100 * both >= percent * (len(one) + len(other) - both))
                 yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -120,6 +125,18 @@ def _share_at_least(size: int, percent: int):
     return run
 
 
+def _differences(size: int, percent: int):
+    """All pairs, with the differences of their full shingle sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), 256):
+                part = batch.slice(low, 256)
+                yield compared_pairs(part, zip(_sets(part.column(2), size), _sets(part.column(3), size)), percent)
+
+    return run
+
+
 def near_copy_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -143,7 +160,7 @@ def near_copy_components(docs: DataFrame, shingle_words: int = 5, percent: int =
         .select(*same, F.col("first.doc_id").alias("first_doc"), "first.text_hash", "first.signature")
         .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
+    def with_texts(pairs: DataFrame) -> DataFrame:
         chosen = sets.select("node", "text_hash", "first_doc")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(chosen, "node")
         texts = materialize(
@@ -152,14 +169,20 @@ def near_copy_components(docs: DataFrame, shingle_words: int = 5, percent: int =
             .select("node", "text").dropDuplicates(["node"]), "pair-texts")
         both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-        return both.select("a", "b", "text_a", "text_b").mapInArrow(
-            _share_at_least(shingle_words, percent), "a long, b long")
+        return both.select("a", "b", "text_a", "text_b")
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return with_texts(pairs).mapInArrow(_share_at_least(shingle_words, percent), "a long, b long")
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        return with_texts(pairs).mapInArrow(_differences(shingle_words, percent), COMPARED)
 
     def sizes_allow(one: Column, other: Column) -> Column:
         return F.least(one, other) * 100 >= F.greatest(one, other) * percent
 
     # Sets of three shingles or fewer can only reach four fifths by being equal.
-    components = similar_components(_postings(sets.where("n_shingles > 3")), confirm, SHARED_KEYS, may_link=sizes_allow)
+    components = similar_components(_postings(sets.where("n_shingles > 3")), confirm, SHARED_KEYS, may_link=sizes_allow,
+                                    compare=compare)
     named = sets.join(components, "node", "left").select(
         *same, "first_doc", F.coalesce("component", "node").alias("component"))
     lowest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))

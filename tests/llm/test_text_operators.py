@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,52 @@ def test_only_own_tables_are_removed(spark, scratch):
     assert not os.path.exists(path)
 
 
+def test_edited_copies_meet_only_where_their_differences_do(spark):
+    # Copies of one set with 3 or 14 of 100 elements replaced; only the first are like the original.
+    original = np.arange(100, dtype=np.int64)
+    rng, sets = np.random.default_rng(7), {0: original}
+    for node in range(1, 81):
+        new = original.copy()
+        new[rng.choice(100, 3 if node % 2 else 14, replace=False)] = np.arange(14 if node % 2 == 0 else 3) + 1000 * node
+        sets[node] = np.sort(new)
+    sets[81] = np.sort(np.r_[sets[80][:-1], 99_999])   # like 80, not like the original
+    sets[82] = np.sort(np.r_[original[17:], 500_000 + np.arange(17)])
+    sets[83] = np.sort(np.r_[original[8:], 500_000 + np.arange(8)])   # like the original and 82
+
+    def alike(a, b):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        return 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both)
+
+    sizes = []
+
+    def confirm(pairs):
+        rows = [(r.a, r.b) for r in pairs.collect()]
+        sizes.append(len(rows))
+        return spark.createDataFrame([r for r in rows if alike(*r)], "a long, b long")
+
+    def compare(pairs):
+        rows = [(r.a, r.b) for r in pairs.collect()]
+        sizes.append(len(rows))
+        batch = pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)], names=["a", "b"])
+        found = linking.compared_pairs(batch, [(sets[a], sets[b]) for a, b in rows], 80)
+        return spark.createDataFrame(found.to_pylist(), linking.COMPARED)
+
+    postings = spark.createDataFrame(
+        [(int(key), node, 0, 100 if node == 0 else 1) for node, elements in sets.items() for key in elements],
+        "key long, node long, traits int, weight int")
+    found = linking.similar_components(postings, confirm, 20, may_link=lambda one, other: F.lit(True), compare=compare)
+    names = {node: node for node in sets}
+    for _ in range(4):
+        for a in sets:
+            for b in range(a):
+                if alike(a, b):
+                    names[a] = names[b] = min(names[a], names[b])
+    linked = {a for a in sets if any(alike(a, b) for b in sets if a != b)}
+    assert {r.node: r.component for r in found.collect()} == {a: names[a] for a in linked}
+    assert names[81] == 80 and names[82] == 0
+    assert sum(sizes) < 3 * len(sets)
+
+
 def test_near_copies_with_odd_rows(docs):
     rows = {(r.doc_id, r.n_shingles): (r.component_id, r.kept) for r in near_copies.near_copy_components(docs, 2).collect()}
     by_id = {key[0]: value for key, value in rows.items()}
